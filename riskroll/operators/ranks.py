@@ -128,3 +128,28 @@ def quantiles(long: DataFrame, groups, probs, names=None) -> DataFrame:
 def medians(long: DataFrame, groups) -> DataFrame:
     """Exact median per group (mean of the two middle values when even)."""
     return quantiles(long, groups, [0.5], ["median"])
+
+
+def running_sums(df: DataFrame, order_col: str, sum_cols, *, descending: bool = False) -> DataFrame:
+    """Inclusive running sums of ``sum_cols`` over a global order of ``order_col``.
+
+    ``order_col`` must be unique per row (aggregate to distinct values
+    first).  The table is range-partitioned on the order so no single task
+    sees all rows; per-slice totals (one row per partition) give the offsets.
+    """
+    sum_cols = list(sum_cols)
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    o = F.col(order_col).desc() if descending else F.col(order_col).asc()
+    ranged = df.repartitionByRange(parts, o).withColumn("_pid", F.spark_partition_id())
+    w = Window.partitionBy("_pid").orderBy(o).rowsBetween(Window.unboundedPreceding, 0)
+    local = ranged.select("*", *[F.sum(c).over(w).alias(f"_cum_{c}") for c in sum_cols])
+    slices = ranged.groupBy("_pid").agg(*[F.sum(c).alias(f"_tot_{c}") for c in sum_cols])
+    ws = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = slices.select(
+        "_pid", *[F.coalesce(F.sum(f"_tot_{c}").over(ws), F.lit(0)).alias(f"_off_{c}") for c in sum_cols]
+    )
+    out = local.join(F.broadcast(offsets), "_pid")
+    return out.select(
+        *[c for c in df.columns],
+        *[(F.col(f"_off_{c}") + F.col(f"_cum_{c}")).alias(f"cum_{c}") for c in sum_cols],
+    )
