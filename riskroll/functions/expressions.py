@@ -46,6 +46,22 @@ def finite_or_null(c) -> Column:
     return F.when(finite(c), c.cast("double"))
 
 
+def quote(name: str) -> str:
+    """A column name as a SQL identifier."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def finite_sql(name: str) -> str:
+    """SQL text: the value as double when finite, else NULL.
+
+    Wide projections are built from SQL text so that one call into the JVM
+    defines every column.
+    """
+    q = quote(name)
+    return (f"CASE WHEN {q} IS NOT NULL AND NOT isnan(CAST({q} AS DOUBLE)) "
+            f"AND abs(CAST({q} AS DOUBLE)) < double('Infinity') THEN CAST({q} AS DOUBLE) END")
+
+
 def flag(cond: Column) -> Column:
     """A comparison whose missing operand gives false instead of NULL."""
     return F.coalesce(cond, F.lit(False))

@@ -116,23 +116,40 @@ def table_path(root: str, table: str) -> str:
     return f"{root.rstrip('/')}/{table}.parquet"
 
 
+def _q(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
 def nan_to_null(df: DataFrame) -> DataFrame:
     """Replace NaN by NULL in every floating column, in one projection."""
     cols = []
     for f in df.schema.fields:
         if isinstance(f.dataType, (T.DoubleType, T.FloatType)):
-            cols.append(F.nanvl(F.col(f.name), F.lit(None).cast(f.dataType)).alias(f.name))
+            cols.append(f"nanvl({_q(f.name)}, CAST(NULL AS {f.dataType.simpleString()})) AS {_q(f.name)}")
         else:
-            cols.append(F.col(f.name))
-    return df.select(*cols)
+            cols.append(_q(f.name))
+    return df.selectExpr(*cols)
+
+
+_PLANS: dict = {}
 
 
 def read_table(spark: SparkSession, root: str, table: str, *, nan_as_null: bool = True) -> DataFrame:
     """Read one table, validate its keys and cast declared columns.
 
     Raises ``ValueError`` when a key column is missing or not integral.
-    Columns not declared pass through with their stored types.
+    Columns not declared pass through with their stored types.  The analysed
+    plan (not the data) is reused within a session.
     """
+    memo = (spark.sparkContext.applicationId, root, table, nan_as_null)
+    if memo in _PLANS:
+        return _PLANS[memo]
+    out = _read_table(spark, root, table, nan_as_null)
+    _PLANS[memo] = out
+    return out
+
+
+def _read_table(spark, root, table, nan_as_null):
     df = spark.read.parquet(table_path(root, table))
     stored = {f.name: f.dataType for f in df.schema.fields}
     for key in KEYS.get(table, ()):
@@ -145,10 +162,10 @@ def read_table(spark: SparkSession, root: str, table: str, *, nan_as_null: bool
     for name, dtype in stored.items():
         want = declared.get(name)
         if want is not None and want != dtype:
-            cols.append(F.col(name).cast(want).alias(name))
+            cols.append(f"CAST({_q(name)} AS {want.simpleString()}) AS {_q(name)}")
         else:
-            cols.append(F.col(name))
-    out = df.select(*cols)
+            cols.append(_q(name))
+    out = df.selectExpr(*cols)
     return nan_to_null(out) if nan_as_null else out
 
 

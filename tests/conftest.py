@@ -11,6 +11,8 @@ def data_dir() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
+    repo = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    os.environ["PYTHONPATH"] = repo + os.pathsep + os.environ.get("PYTHONPATH", "")
     ckpt = tempfile.mkdtemp(prefix="riskroll-ckpt-")
     s = (
         SparkSession.builder.master("local[8]")
