@@ -153,3 +153,25 @@ def running_sums(df: DataFrame, order_col: str, sum_cols, *, descending: bool =
         *[c for c in df.columns],
         *[(F.col(f"_off_{c}") + F.col(f"_cum_{c}")).alias(f"cum_{c}") for c in sum_cols],
     )
+
+
+def positions(df: DataFrame, order_cols, groups=(), name: str = "position") -> DataFrame:
+    """Add the exact 1-based position of each row in the order of ``order_cols``
+    within its group.  The order must be total (unique per row).
+
+    Rows are range-partitioned on (groups, order), numbered within each
+    slice, and shifted by the sizes of the earlier slices of the same group:
+    a large group spans several tasks instead of one.
+    """
+    g, o = list(groups), list(order_cols)
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.repartitionByRange(parts, *g, *o).withColumn("_pid", F.spark_partition_id())
+    local = ranged.withColumn("_rn", F.row_number().over(Window.partitionBy("_pid", *g).orderBy(*o)))
+    slices = ranged.groupBy("_pid", *g).agg(F.count(F.lit(1)).alias("_pc"))
+    offs = slices.select(
+        "_pid", *g,
+        F.coalesce(F.sum("_pc").over(Window.partitionBy(*g).orderBy("_pid")
+                                     .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_off"),
+    )
+    joined = local.join(offs, ["_pid", *g]) if g else local.join(F.broadcast(offs), "_pid")
+    return joined.select(*df.columns, (F.col("_off") + F.col("_rn")).cast("long").alias(name))
