@@ -25,6 +25,10 @@ def _norm(v):
         if math.isinf(v):
             return ("inf", v > 0)
         return ("num", float(f"{v:.9g}"))
+    if isinstance(v, pd.Timestamp):
+        if v.tzinfo is not None:
+            v = v.tz_convert("UTC").tz_localize(None)
+        return ("ts", v.isoformat())
     if hasattr(v, "item"):
         return _norm(v.item())
     if isinstance(v, bool):
