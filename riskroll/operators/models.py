@@ -70,10 +70,20 @@ class TreeParams:
         return gbt
 
 
-def prep_statement(features, medians: dict, scales: dict) -> str:
-    """SQL of the fill-and-scale stage, with the fitted numbers inlined."""
+def prep_statement(features, medians: dict, scales: dict, levels: dict | None = None) -> str:
+    """SQL of the fill-and-scale stage, with the fitted numbers inlined.
+
+    Numeric features become ``_x{i}``; a text feature listed in ``levels``
+    becomes one 0/1 indicator per training level (unseen levels give zeros).
+    """
+    levels = levels or {}
     cols = []
     for i, c in enumerate(features):
+        if c in levels:
+            for j, lv in enumerate(levels[c]):
+                lit = "'" + lv.replace("\\", "\\\\").replace("'", "\\'") + "'"
+                cols.append(f"CASE WHEN {quote(c)} = {lit} THEN 1.0 ELSE 0.0 END AS `_x{i}_{j}`")
+            continue
         m = medians.get(c)
         m = 0.0 if m is None else float(m)
         s = scales.get(c)
@@ -133,24 +143,40 @@ class ScoringModel:
         return self.pipeline.stages[-1]
 
 
+def input_columns(features, levels: dict | None = None) -> list[str]:
+    """Model input columns in order: one per numeric feature, one per level of a text feature."""
+    levels = levels or {}
+    out = []
+    for i, c in enumerate(features):
+        if c in levels:
+            out += [f"_x{i}_{j}" for j in range(len(levels[c]))]
+        else:
+            out.append(f"_x{i}")
+    return out
+
+
 def fit_scoring_model(train: DataFrame, features, params: TreeParams | None = None,
-                      label: str = "TARGET", threshold: float = DEFAULT_THRESHOLD) -> ScoringModel:
-    """Fit fill-and-scale on the training rows, then the boosted trees."""
+                      label: str = "TARGET", threshold: float = DEFAULT_THRESHOLD,
+                      categorical=()) -> ScoringModel:
+    """Fit fill-and-scale (and one-hot levels of ``categorical``) on the
+    training rows, then the boosted trees."""
     params = params or TreeParams()
     features = list(features)
-    med, scale = fit_prep(train, features)
+    cats = [c for c in features if c in set(categorical)]
+    levels = {c: [lv for lv in v if lv != "missing"] for c, v in fitting.category_levels(train, cats).items()}
+    med, scale = fit_prep(train, [c for c in features if c not in levels])
     data = train.withColumn("label", F.col(label).cast("double"))
     if params.class_weight == "balanced":
         data = balanced_weights(data, "label")
     data = data.coalesce(training_partitions(data))
     pipe = Pipeline(stages=[
-        SQLTransformer(statement=prep_statement(features, med, scale)),
-        VectorAssembler(inputCols=[f"_x{i}" for i in range(len(features))], outputCol="features"),
+        SQLTransformer(statement=prep_statement(features, med, scale, levels)),
+        VectorAssembler(inputCols=input_columns(features, levels), outputCol="features"),
         params.estimator(),
     ])
     model = pipe.fit(data)
     return ScoringModel(model, features, float(threshold),
-                        {"params": params.__dict__, "medians": med, "scales": scale})
+                        {"params": params.__dict__, "medians": med, "scales": scale, "levels": levels})
 
 
 def fold_metrics(scored: DataFrame, label: str = "TARGET") -> dict:

@@ -227,3 +227,38 @@ def train_and_evaluate(spark: SparkSession, root: str, sampling_mode: str = "und
     model, res = train_and_evaluate_model(app, model_features(app), sampling_mode, threshold)
     model.save(out_dir or fresh_path(spark, "trained-model"))
     return spark.createDataFrame(list(res.items()), "metric string, value double")
+
+
+# ---- streaming -------------------------------------------------------------
+
+def request_model(spark: SparkSession, root: str, seed: int = DEFAULT_SEED) -> ScoringModel:
+    """The model over the request payload fields, fitted on the training split and saved on first use."""
+    from riskroll.operators.conform import REQUEST_FIELDS
+
+    path = _model_dir(spark, root, "requests")
+    try:
+        return ScoringModel.load(spark, path)
+    except Exception:
+        fields = [n for n, _ in REQUEST_FIELDS]
+        texts = [n for n, t in REQUEST_FIELDS if t == "string"]
+        app = with_split(applicants(spark, root), seed)
+        m = models.fit_scoring_model(app.where(F.col("split") == "train"), fields, SERVING_PARAMS,
+                                     categorical=texts)
+        m.save(path)
+        return ScoringModel.load(spark, path)
+
+
+def score_request_stream(spark: SparkSession, root: str, template_id: int | None = None,
+                         out_dir: str | None = None) -> DataFrame:
+    """Stream the request log through conforming, retry removal and scoring; the score table."""
+    from riskroll.plans.serving import template_record
+    from riskroll.streaming.scoring import read_scores, run_request_stream
+
+    model = request_model(spark, root)
+    template = template_record(applicants(spark, root), template_id)
+    out = out_dir or fresh_path(spark, "request-stream")
+    q = run_request_stream(spark, root.rstrip("/"), "score_requests.parquet", model, template, out)
+    q.awaitTermination()
+    if q.exception() is not None:
+        raise RuntimeError(str(q.exception()))
+    return read_scores(spark, out)
