@@ -3,11 +3,15 @@
 ``F.median`` and ``F.percentile`` keep every distinct value of a group in one
 in-memory buffer, which breaks when one key (a loan, a column) holds a large
 share of all rows.  Here a group's values are first reduced to value counts
-(a partial, map-side combined aggregate), then range-partitioned on
-(group, value) so a hot group is spread over several tasks.  Each task ranks
-its slice, slice totals give per-slice offsets, and offset plus local rank is
-the exact 1-based position of every distinct value.  Quantiles are then a
-filter plus a decomposable aggregate.
+(a partial, map-side combined aggregate), then cut into ordered value
+buckets: a group with many distinct values gets up to ``MAX_BUCKETS``
+buckets, evenly spaced in asinh(value) between the group's extremes, so a
+hot group is spread over many tasks.  Bucket totals give per-bucket offsets
+(a window over at most ``MAX_BUCKETS`` rows per group), each bucket ranks
+its own values, and offset plus local rank is the exact 1-based position of
+every distinct value.  Bucket numbers are a pure function of the data, so
+every branch of the plan (and every recomputation after a lost executor)
+agrees on them.  Quantiles are then a filter plus a decomposable aggregate.
 
 Input is always a *long* table: group columns, ``column`` (the name of the
 measured column) and ``value`` (double, only the values to be ranked).
@@ -41,6 +45,44 @@ def to_long(df: DataFrame, keys, cols, *, finite_only: bool = True) -> DataFrame
     )
 
 
+# Buckets per group at most, and distinct values aimed at per bucket.
+MAX_BUCKETS = 1024
+PER_BUCKET = 20_000
+
+
+def _bucketed(df: DataFrame, groups, order_col: str, weight: str, descending: bool = False) -> DataFrame:
+    """Add ``_off`` (weight of earlier buckets of the group), ``_cum`` (running
+    weight within the bucket, inclusive, in order) and ``n`` (group total).
+
+    Rows are ordered by ``order_col`` (then by any tie-break the caller adds
+    through ``_tie``) within each group.
+    """
+    g = list(groups) or ["_g0"]
+    src = df if groups else df.withColumn("_g0", F.lit(0))
+    key = F.asinh(F.col(order_col).cast("double"))
+    if descending:
+        key = -key
+    src = src.withColumn("_k", key)
+    gs = src.groupBy(*g).agg(F.min("_k").alias("_lo"), F.max("_k").alias("_hi"), F.count(F.lit(1)).alias("_d"))
+    nb = F.least(F.lit(MAX_BUCKETS), F.greatest(F.lit(1), F.ceil(F.col("_d") / F.lit(PER_BUCKET))))
+    b = F.when(F.col("_hi") > F.col("_lo"),
+               F.least(nb - 1, F.floor((F.col("_k") - F.col("_lo")) / (F.col("_hi") - F.col("_lo")) * nb))
+               ).otherwise(F.lit(0)).cast("long")
+    with_b = src.join(gs, g).withColumn("_b", b).drop("_lo", "_hi", "_d")
+    per_b = with_b.groupBy(*g, "_b").agg(F.sum(weight).alias("_bc"))
+    wg = Window.partitionBy(*g)
+    offs = per_b.select(
+        *g, "_b",
+        F.coalesce(F.sum("_bc").over(wg.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_off"),
+        F.sum("_bc").over(wg).alias("n"),
+    )
+    order = [F.col("_k").asc()] + ([F.col("_tie").asc()] if "_tie" in df.columns else [])
+    local = with_b.withColumn("_cum", F.sum(weight).over(
+        Window.partitionBy(*g, "_b").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)))
+    out = local.join(offs, [*g, "_b"]).drop("_b", "_k")
+    return out.drop("_g0") if not groups else out
+
+
 def value_ranks(long: DataFrame, groups) -> DataFrame:
     """Distinct values per group with their exact 1-based rank range.
 
@@ -49,36 +91,12 @@ def value_ranks(long: DataFrame, groups) -> DataFrame:
     order, and ``n`` is the group's number of values.
     """
     g = list(groups)
-    spark = long.sparkSession
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     counts = long.groupBy(*g, "value").agg(F.count(F.lit(1)).alias("cnt"))
-    ranged = counts.repartitionByRange(parts, *g, "value").withColumn("_pid", F.spark_partition_id())
-    local = ranged.withColumn(
-        "_cum",
-        F.sum("cnt").over(
-            Window.partitionBy("_pid", *g).orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
-        ),
-    )
-    slices = ranged.groupBy("_pid", *g).agg(F.sum("cnt").alias("_pc"))
-    w = Window.partitionBy(*g)
-    offsets = slices.select(
-        "_pid",
-        *g,
-        F.coalesce(
-            F.sum("_pc").over(w.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
-        ).alias("_off"),
-        F.sum("_pc").over(w).alias("n"),
-    )
-    return (
-        local.join(offsets, ["_pid", *g])
-        .select(
-            *g,
-            "value",
-            "cnt",
-            "n",
-            (F.col("_off") + F.col("_cum") - F.col("cnt") + 1).alias("rank_lo"),
-            (F.col("_off") + F.col("_cum")).alias("rank_hi"),
-        )
+    r = _bucketed(counts, g, "value", "cnt")
+    return r.select(
+        *g, "value", "cnt", "n",
+        (F.col("_off") + F.col("_cum") - F.col("cnt") + 1).alias("rank_lo"),
+        (F.col("_off") + F.col("_cum")).alias("rank_hi"),
     )
 
 
@@ -134,44 +152,24 @@ def running_sums(df: DataFrame, order_col: str, sum_cols, *, descending: bool =
     """Inclusive running sums of ``sum_cols`` over a global order of ``order_col``.
 
     ``order_col`` must be unique per row (aggregate to distinct values
-    first).  The table is range-partitioned on the order so no single task
-    sees all rows; per-slice totals (one row per partition) give the offsets.
+    first).  Ordered value buckets split the work over many tasks.
     """
-    sum_cols = list(sum_cols)
-    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    o = F.col(order_col).desc() if descending else F.col(order_col).asc()
-    ranged = df.repartitionByRange(parts, o).withColumn("_pid", F.spark_partition_id())
-    w = Window.partitionBy("_pid").orderBy(o).rowsBetween(Window.unboundedPreceding, 0)
-    local = ranged.select("*", *[F.sum(c).over(w).alias(f"_cum_{c}") for c in sum_cols])
-    slices = ranged.groupBy("_pid").agg(*[F.sum(c).alias(f"_tot_{c}") for c in sum_cols])
-    ws = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = slices.select(
-        "_pid", *[F.coalesce(F.sum(f"_tot_{c}").over(ws), F.lit(0)).alias(f"_off_{c}") for c in sum_cols]
-    )
-    out = local.join(F.broadcast(offsets), "_pid")
-    return out.select(
-        *[c for c in df.columns],
-        *[(F.col(f"_off_{c}") + F.col(f"_cum_{c}")).alias(f"cum_{c}") for c in sum_cols],
-    )
+    out = df
+    for c in sum_cols:
+        step = _bucketed(df.select(order_col, c), [], order_col, c, descending=descending)
+        out = out.join(step.select(order_col, (F.col("_off") + F.col("_cum")).alias(f"cum_{c}")), order_col)
+    return out
 
 
 def positions(df: DataFrame, order_cols, groups=(), name: str = "position") -> DataFrame:
     """Add the exact 1-based position of each row in the order of ``order_cols``
     within its group.  The order must be total (unique per row).
 
-    Rows are range-partitioned on (groups, order), numbered within each
-    slice, and shifted by the sizes of the earlier slices of the same group:
-    a large group spans several tasks instead of one.
+    Rows are cut into ordered buckets of the first order column (the rest
+    break ties inside a bucket), numbered within each bucket and shifted by
+    the sizes of the earlier buckets of the same group.
     """
-    g, o = list(groups), list(order_cols)
-    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(parts, *g, *o).withColumn("_pid", F.spark_partition_id())
-    local = ranged.withColumn("_rn", F.row_number().over(Window.partitionBy("_pid", *g).orderBy(*o)))
-    slices = ranged.groupBy("_pid", *g).agg(F.count(F.lit(1)).alias("_pc"))
-    offs = slices.select(
-        "_pid", *g,
-        F.coalesce(F.sum("_pc").over(Window.partitionBy(*g).orderBy("_pid")
-                                     .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_off"),
-    )
-    joined = local.join(offs, ["_pid", *g]) if g else local.join(F.broadcast(offs), "_pid")
-    return joined.select(*df.columns, (F.col("_off") + F.col("_rn")).cast("long").alias(name))
+    o = list(order_cols)
+    src = df.withColumn("_one", F.lit(1)).withColumn("_tie", F.struct(*o))
+    r = _bucketed(src, list(groups), o[0], "_one")
+    return r.select(*df.columns, (F.col("_off") + F.col("_cum")).cast("long").alias(name))

@@ -262,3 +262,28 @@ def score_request_stream(spark: SparkSession, root: str, template_id: int | None
     if q.exception() is not None:
         raise RuntimeError(str(q.exception()))
     return read_scores(spark, out)
+
+
+# ---- linear model ----------------------------------------------------------
+
+def fit_linear(train: DataFrame, features):
+    """Fill and scale with training medians and IQR, then fit the modified-Huber model.
+    Returns (weights, objective, medians, scales)."""
+    from riskroll.operators.linear import fit_modified_huber
+
+    med, scale = models.fit_prep(train, features)
+    from pyspark.ml.feature import SQLTransformer
+
+    rows = SQLTransformer(statement=models.prep_statement(features, med, scale)).transform(train)
+    cols = [f"_x{i}" for i in range(len(features))]
+    theta, J = fit_modified_huber(rows, cols, LABEL)
+    return theta, J, med, scale
+
+
+def train_modified_huber(spark: SparkSession, root: str, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Weights of the penalized modified-Huber classifier on scaled training applicants."""
+    app = with_split(applicants(spark, root), seed)
+    feats = model_features(app)
+    theta, _, _, _ = fit_linear(app.where(F.col("split") == "train"), feats)
+    rows = [(f, float(w)) for f, w in zip(feats, theta[:-1])] + [("(intercept)", float(theta[-1]))]
+    return spark.createDataFrame(rows, "feature string, weight double")
