@@ -51,6 +51,17 @@ def quote(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def sql_string(text: str) -> str:
+    """A Python string as a SQL string literal."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def present_sql(name: str) -> str:
+    """SQL text: the value as double when not NULL and not NaN, else NULL."""
+    q = quote(name)
+    return f"CASE WHEN {q} IS NOT NULL AND NOT isnan(CAST({q} AS DOUBLE)) THEN CAST({q} AS DOUBLE) END"
+
+
 def finite_sql(name: str) -> str:
     """SQL text: the value as double when finite, else NULL.
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from riskroll.functions.expressions import is_floating, is_integral, is_numeric
+from riskroll.functions.expressions import is_floating, is_integral, is_numeric, quote, sql_string
 
 ID_PATTERN = "SK_ID"
 
@@ -40,28 +40,42 @@ def column_roles(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFrame
     return spark.createDataFrame(rows, "table string, column string, position int, role string")
 
 
+def _floating(df: DataFrame) -> set:
+    """Names of floating-point columns (one schema read; ``df.schema`` is
+    re-derived on every access, so per-column lookups are avoided)."""
+    return {f.name for f in df.schema.fields if is_floating(f.dataType)}
+
+
+def missing_sql(name: str, floating: bool) -> str:
+    """SQL text: the cell is NULL, or NaN in a floating column."""
+    q = quote(name)
+    return f"({q} IS NULL OR isnan({q}))" if floating else f"({q} IS NULL)"
+
+
 def missing_cell(df: DataFrame, name: str) -> F.Column:
     """NULL, or NaN in a floating column."""
-    dtype = df.schema[name].dataType
-    c = F.col(name)
-    if is_floating(dtype):
-        return c.isNull() | F.isnan(c)
-    return c.isNull()
+    return F.expr(missing_sql(name, name in _floating(df)))
 
 
 def missing_counts(df: DataFrame, table: str) -> DataFrame:
-    """(table, column, rows, missing) in one aggregate over the table."""
-    aggs = [F.count(F.lit(1)).alias("_rows")] + [
-        F.count(F.when(missing_cell(df, c), 1)).alias(f"_m{i}") for i, c in enumerate(df.columns)
-    ]
-    wide = df.agg(*aggs)
-    pairs = F.explode(
-        F.array(*[F.struct(F.lit(c).alias("column"), F.col(f"_m{i}").alias("missing"))
-                  for i, c in enumerate(df.columns)])
-    )
-    return wide.select(F.lit(table).alias("table"), F.col("_rows").alias("rows"), pairs.alias("_p")).select(
-        "table", "_p.column", "rows", "_p.missing"
-    )
+    """(table, column, rows, missing) in one pass over the table.
+
+    Each row becomes its array of missing flags; ``posexplode`` and a
+    partially aggregated ``groupBy`` on the position add them up, so the
+    generated code stays small however wide the table is.
+    """
+    cols = df.columns
+    fl = _floating(df)
+    flags = "posexplode(array(" + ", ".join(
+        f"CAST({missing_sql(c, c in fl)} AS INT)" for c in cols) + ")) AS (_pos, _m)"
+    counts = df.selectExpr(flags).groupBy("_pos").agg(
+        F.count(F.lit(1)).alias("rows"), F.sum("_m").cast("long").alias("missing"))
+    names = df.sparkSession.range(len(cols)).selectExpr(
+        "CAST(id AS INT) AS _pos",
+        "element_at(array(" + ", ".join(sql_string(c) for c in cols) + "), CAST(id + 1 AS INT)) AS column")
+    out = names.join(counts, "_pos", "left").orderBy("_pos")
+    return out.selectExpr(f"{sql_string(table)} AS table", "column",
+                          "coalesce(rows, 0) AS rows", "coalesce(missing, 0) AS missing")
 
 
 def missing_profile(tables: dict[str, DataFrame]) -> DataFrame:
@@ -92,8 +106,7 @@ def dense_columns(df: DataFrame, threshold: float = 0.5) -> list[str]:
 
 
 def missing_in_row(df: DataFrame, cols) -> F.Column:
-    terms = [missing_cell(df, c).cast("long") for c in cols]
-    out = terms[0]
-    for t in terms[1:]:
-        out = out + t
-    return out
+    """Number of missing cells among ``cols`` in each row (one flat expression)."""
+    fl = _floating(df)
+    flags = ", ".join(missing_sql(c, c in fl) for c in cols)
+    return F.expr(f"CAST(size(filter(array({flags}), x -> x)) AS BIGINT)")

@@ -23,24 +23,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from riskroll.functions.expressions import finite, present
+from riskroll.functions.expressions import finite_sql, present_sql, quote, sql_string
 
 
 def to_long(df: DataFrame, keys, cols, *, finite_only: bool = True) -> DataFrame:
     """Unpivot ``cols`` into (keys..., column, value), keeping present values.
 
     With ``finite_only`` NULL, NaN and infinities are left out; otherwise only
-    NULL and NaN are.
+    NULL and NaN are.  Built as SQL text: one call into the JVM however wide.
     """
-    keys = list(keys)
-    keep = finite if finite_only else present
-    structs = [
-        F.struct(F.lit(c).alias("column"), F.when(keep(c), F.col(c).cast("double")).alias("value"))
-        for c in cols
-    ]
+    keys = [quote(k) for k in keys]
+    value = finite_sql if finite_only else present_sql
+    items = "explode(array(" + ", ".join(
+        f"named_struct('column', {sql_string(c)}, 'value', {value(c)})" for c in cols) + ")) AS _kv"
     return (
-        df.select(*keys, F.explode(F.array(*structs)).alias("_kv"))
-        .select(*keys, "_kv.column", "_kv.value")
+        df.selectExpr(*keys, items)
+        .selectExpr(*keys, "_kv.column", "_kv.value")
         .where(F.col("value").isNotNull())
     )
 
