@@ -287,3 +287,31 @@ def train_modified_huber(spark: SparkSession, root: str, seed: int = DEFAULT_SEE
     theta, _, _, _ = fit_linear(app.where(F.col("split") == "train"), feats)
     rows = [(f, float(w)) for f, w in zip(feats, theta[:-1])] + [("(intercept)", float(theta[-1]))]
     return spark.createDataFrame(rows, "feature string, weight double")
+
+
+# ---- feature selection -----------------------------------------------------------
+
+def boruta_select(spark: SparkSession, root: str, seed: int = 1, max_rounds: int | None = None) -> DataFrame:
+    """Per applicant feature: shadow-test hits, rounds, decision and whether it is kept.
+
+    Missing cells are filled with the column median first (the trees need
+    complete rows); filling does not change which rows a split separates
+    apart from the filled ones, and shadows are permutations of the filled
+    columns.
+    """
+    from pyspark.ml.feature import SQLTransformer
+
+    from riskroll.operators import selection
+
+    app = applicants(spark, root)
+    feats = model_features(app)
+    med, _ = models.fit_prep(app, feats)
+    filled = SQLTransformer(statement=models.prep_statement(feats, med, {})).transform(app)
+    inputs = [f"_x{i}" for i in range(len(feats))]
+    rows = selection.boruta(filled, KEY, LABEL, inputs, seed=seed,
+                            max_rounds=max_rounds or selection.MAX_ROUNDS)
+    for r, name in zip(rows, feats):
+        r["feature"] = name
+    return spark.createDataFrame(
+        [(r["feature"], r["hits"], r["rounds"], r["decision"], r["kept"]) for r in rows],
+        "feature string, hits int, rounds int, decision string, kept boolean")

@@ -165,3 +165,35 @@ def test_chi_square_matches_closed_form(spark):
     assert r["statistic"] == pytest.approx(stat)
     from math import erfc, sqrt
     assert r["p_value"] == pytest.approx(erfc(sqrt(stat / 2)), rel=1e-6)
+
+
+def test_shadows_are_seeded_permutations_of_their_sources(spark):
+    from riskroll.operators import selection
+
+    rows = [(i, float(i % 7) if i % 11 else None, float(i * i)) for i in range(500)]
+    df = spark.createDataFrame(rows, "k long, a double, b double")
+    out = selection.shadow_columns(df, "k", ["a", "b", "a"], seed=3).toPandas().sort_values("k")
+    assert len(out) == 500
+    for i, src in enumerate(["a", "b", "a"]):
+        got = out[f"_shadow{i}"]
+        assert sorted(got.dropna()) == sorted(out[src].dropna())
+        assert got.isna().sum() == out[src].isna().sum()
+    assert not out["_shadow0"].equals(out["a"])
+    assert not out["_shadow0"].fillna(-1).equals(out["_shadow2"].fillna(-1))
+    again = selection.shadow_columns(df, "k", ["a", "b", "a"], seed=3).toPandas().sort_values("k")
+    assert out.fillna(-1).reset_index(drop=True).equals(again.fillna(-1).reset_index(drop=True))
+
+
+def test_binomial_decisions_against_direct_sums():
+    from math import comb
+
+    from riskroll.operators import selection
+
+    assert selection.binom_sf(3, 5) == pytest.approx(sum(comb(5, i) for i in range(3, 6)) / 32)
+    assert selection.binom_cdf(1, 5) == pytest.approx((1 + 5) / 32)
+    p = np.array([0.01, 0.04, 0.03, 0.2])
+    # BH at 0.05: sorted 0.01<=0.0125, 0.03<=0.025 no, 0.04<=0.0375 no -> only the first
+    assert selection.fdr_reject(p, 0.05).tolist() == [True, False, False, False]
+    hits = np.array([20, 0, 10])
+    dec = selection.decide(np.zeros(3, dtype=int), hits, 20)
+    assert dec.tolist() == [1, -1, 0]
