@@ -193,11 +193,12 @@ def fold_metrics(scored: DataFrame, label: str = "TARGET") -> dict:
 
 def cross_validate(data: DataFrame, features, params: TreeParams, threshold: float = 0.5,
                    label: str = "TARGET", fold_col: str = "fold", folds: int = 4,
-                   resample=None, parallel: int = 4) -> list[dict]:
+                   resample=None, parallel: int = 4, fitter=None) -> list[dict]:
     """Fit on all folds but one, score the held-out fold; one metrics dict per fold.
 
     ``resample`` (a function of the training rows) is applied inside each
-    training part only.  Fold fits run concurrently as separate Spark jobs.
+    training part only.  ``fitter`` (training rows to a model with
+    ``transform``) replaces the boosted trees.  Fold fits run concurrently as separate Spark jobs.
     """
     data = data.cache()
 
@@ -205,7 +206,7 @@ def cross_validate(data: DataFrame, features, params: TreeParams, threshold: flo
         train = data.where(F.col(fold_col) != f)
         if resample is not None:
             train = resample(train)
-        m = fit_scoring_model(train, features, params, label, threshold)
+        m = fitter(train) if fitter else fit_scoring_model(train, features, params, label, threshold)
         scored = m.transform(data.where(F.col(fold_col) == f))
         return dict(fold=f, **fold_metrics(scored, label))
 

@@ -192,10 +192,10 @@ def evaluate_holdout(scored: DataFrame) -> dict:
 
 
 def train_and_evaluate_model(app: DataFrame, features, sampling_mode: str = "none", threshold: float = 0.5,
-                             params: TreeParams | None = None, seed: int = DEFAULT_SEED):
+                             params: TreeParams | None = None, seed: int = DEFAULT_SEED, kind: str = "boosted_trees"):
     """Hold out a fifth, cross-validate on the rest (resampling inside each
     training fold), fit on the resampled training rows, evaluate the holdout.
-    Returns (model, metrics dict)."""
+    ``kind`` is 'boosted_trees' or 'modified_huber'.  Returns (model, metrics dict)."""
     params = params or TreeParams(seed=seed)
     split = sampling.split_train_test(app, KEY, seed).cache()
     train = split.where(F.col("split") == "train").drop("split")
@@ -206,10 +206,21 @@ def train_and_evaluate_model(app: DataFrame, features, sampling_mode: str = "non
             return sampling.undersample(df, KEY, LABEL, seed)
     elif sampling_mode != "none":
         raise ValueError(f"unknown sampling {sampling_mode}")
+    if kind == "boosted_trees":
+        def fitter(rows):
+            return models.fit_scoring_model(rows, features, params, threshold=threshold)
+    elif kind == "modified_huber":
+        def fitter(rows):
+            from riskroll.operators.linear import LinearScorer
+
+            theta, _, med, scale = fit_linear(rows, features)
+            return LinearScorer(theta, features, med, scale, threshold)
+    else:
+        raise ValueError(f"unknown model {kind}")
     folds = sampling.stratified_folds(train, KEY, LABEL)
-    per = models.cross_validate(folds, features, params, threshold, resample=resample)
+    per = models.cross_validate(folds, features, params, threshold, resample=resample, fitter=fitter)
     fit_rows = resample(train) if resample else train
-    model = models.fit_scoring_model(fit_rows, features, params, threshold=threshold)
+    model = fitter(fit_rows)
     out = {
         "cv_label_auc": sum(f["label_auc"] for f in per) / len(per),
         "cv_accuracy": sum(f["accuracy"] for f in per) / len(per),
@@ -220,6 +231,25 @@ def train_and_evaluate_model(app: DataFrame, features, sampling_mode: str = "non
     return model, out
 
 
+COMPARED_MODELS = ("boosted_trees", "modified_huber")
+COMPARED_SAMPLING = ("none", "undersample")
+
+
+def compare_models(spark: SparkSession, root: str, threshold: float = 0.5, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Train-and-evaluate metrics of every model and resampling setting, one row per metric."""
+    app = applicants(spark, root).cache()
+    feats = model_features(app)
+    rows = []
+    try:
+        for kind in COMPARED_MODELS:
+            for mode in COMPARED_SAMPLING:
+                _, res = train_and_evaluate_model(app, feats, mode, threshold, seed=seed, kind=kind)
+                rows += [(kind, mode, k, None if v is None else float(v)) for k, v in res.items()]
+    finally:
+        app.unpersist()
+    return spark.createDataFrame(rows, "model string, sampling string, metric string, value double")
+
+
 def train_and_evaluate(spark: SparkSession, root: str, sampling_mode: str = "undersample", threshold: float = 0.5,
                        out_dir: str | None = None) -> DataFrame:
     """Holdout metrics of boosted trees with scaling (and undersampling) fitted on training rows only."""
