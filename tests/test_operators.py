@@ -197,3 +197,19 @@ def test_binomial_decisions_against_direct_sums():
     hits = np.array([20, 0, 10])
     dec = selection.decide(np.zeros(3, dtype=int), hits, 20)
     assert dec.tolist() == [1, -1, 0]
+
+
+def test_linear_scorer_matches_numpy(spark):
+    from riskroll.operators.linear import LinearScorer
+
+    rows = [(1, 2.0, None), (2, -1.0, 4.0), (3, float("nan"), 1.0), (4, 10.0, -3.0)]
+    df = spark.createDataFrame(rows, "k long, a double, b double")
+    theta = np.array([0.5, -0.25, 0.1])
+    med, scale = {"a": 1.0, "b": 2.0}, {"a": 2.0, "b": 0.0}
+    got = LinearScorer(theta, ["a", "b"], med, scale, threshold=0.6).transform(df).toPandas().sort_values("k")
+    a = np.array([2.0, -1.0, 1.0, 10.0])  # missing cells take the median
+    b = np.array([2.0, 4.0, 1.0, -3.0])
+    f = 0.5 * (a - 1.0) / 2.0 - 0.25 * (b - 2.0) / 1.0 + 0.1
+    p = (np.clip(f, -1, 1) + 1) / 2
+    assert np.allclose(got.probability, p)
+    assert got.prediction.tolist() == (p > 0.6).astype(int).tolist()
