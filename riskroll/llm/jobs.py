@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskroll.llm import decontamination, mixing, near_duplicates, personal_data, toxicity
+from riskroll.llm import decontamination, html_text, licences, mixing, near_duplicates, personal_data, toxicity, vector_search
 
 
 def _read(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -55,3 +55,19 @@ def personal_data_spans(spark: SparkSession, root: str) -> DataFrame:
     base = F.filter("spans", lambda s: s["kind"].isin(*personal_data.KINDS))
     return found.select("doc_id", *(personal_data.count_kind(F.col("spans"), k).alias(f"n_{k}") for k in personal_data.KINDS),
                         F.sha2(listed(base).cast("binary"), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+
+
+def licence_scan(spark: SparkSession, root: str) -> DataFrame:
+    """List the licences that every document states, and what it holds of incomplete notices."""
+    return licences.scan_licences(_read(spark, root, "documents"))
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """Extract the article of every web page."""
+    return html_text.extract_main_text(_read(spark, root, "pages")).select(
+        "page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Find the 20 best matches of every twentieth vector among all others."""
+    return vector_search.top_k(_read(spark, root, "embeddings"), F.col("vec_id") % 20 == 0)
