@@ -62,9 +62,8 @@ RULES = (
 
 
 def _openings(sentences: dict[str, str]) -> str:
-    """The first two words of the known sentences, but for those that also stand inside one."""
-    first = {" ".join(s.split()[:2]) for s in sentences}
-    return "|".join(sorted(o for o in first if not any(f" {o} " in s for s in sentences)))
+    """The first two words of the known sentences, as at the start of a sentence."""
+    return "|".join(sorted({" ".join(s.split()[:2]).capitalize() for s in sentences}))
 
 
 def normalised_sentences(text: Column, sentences: dict[str, str] = SENTENCES) -> Column:
@@ -74,8 +73,8 @@ def normalised_sentences(text: Column, sentences: dict[str, str] = SENTENCES) ->
     opens like a known sentence.  Other line breaks are white space, so a wrapped notice is one sentence.
     """
     marks = r"[ \t]*+(?:[#*/;%-]{1,3}[ \t]*+)?"
-    lines = F.regexp_replace(F.lower(text), rf"\n{marks}(?=(?:{_openings(sentences)})\b)", "\n\n")
-    joined = F.regexp_replace(lines, rf"(?<!\n)\n{marks}(?!\n)", " ")
+    lines = F.regexp_replace(text, rf"\n{marks}(?=(?:{_openings(sentences)})\b)", "\n\n")
+    joined = F.regexp_replace(F.lower(lines), rf"(?<!\n)\n{marks}(?!\n)", " ")
     cut = F.split(joined, r"[.!?:;]\W*+(?:(?<=\s)|$)|\n\s*+|https?://\S*+")
     return F.transform(cut, lambda s: F.trim(F.regexp_replace(s, r"(?:[^\p{L}\p{N}.]|(?<![0-9])\.|\.(?![0-9]))+", " ")))
 
