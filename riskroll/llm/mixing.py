@@ -20,7 +20,7 @@ def word_count(text: Column) -> Column:
 def source_targets(sizes: DataFrame, weight: Column, most: int = MOST_COPIES) -> DataFrame:
     """Share the total size among sources by weight, none above `most` times its own size.
 
-    `sizes` has a row for each source: source, source_size, n_rows.  What a source can't take is shared
+    `sizes` has a row for each source, with source and source_size; other columns stay.  What a source can't take is shared
     among the others by weight until none is above its limit.  With sources in ascending order of limit
     over weight, those below the water level are full and the others share the rest.
     """
@@ -33,7 +33,7 @@ def source_targets(sizes: DataFrame, weight: Column, most: int = MOST_COPIES) ->
             .withColumn("level", (F.sum("source_size").over(everything) - F.col("full_before")) / F.col("weight_left"))
             .withColumn("level", F.min(F.when(F.col("level") * F.col("weight") <= room, F.struct(room / F.col("weight"), "level"))).over(everything)["level"])
             .withColumn("target", F.least(room, F.col("level") * F.col("weight")))
-            .select("source", "source_size", "n_rows", "target"))
+            .drop("weight", "full_before", "weight_left", "level"))
 
 
 def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
@@ -58,8 +58,9 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     u = (F.xxhash64(F.lit(seed), "id").bitwiseAND(F.lit((1 << 52) - 1)) + 0.5) / float(1 << 52)
     rows = cut_lineage(docs.select(docs[id_col].alias("id"), docs[source_col].cast("string").alias("source"),
                                    word_count(docs[text_col].cast("string")).alias("size"))
-                       .withColumn("key", u / (1 - u) / odds))
-    sizes = rows.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("n_rows")).withColumn("place", place)
+                       .withColumn("odds", odds).withColumn("key", u / (1 - u) / F.col("odds")))
+    sizes = rows.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("n_rows"),
+                                        F.avg(1 / F.col("odds")).alias("middle")).withColumn("place", place)
     targets = (source_targets(sizes, weights, most)
                .withColumn("whole", F.when(F.col("source_size") > 0, F.least(F.lit(most), F.floor(F.col("target") / F.col("source_size") + 1e-12))).otherwise(0))
                .withColumn("rest", F.greatest(F.lit(0.0), F.col("target") - F.col("whole") * F.col("source_size")))
@@ -68,7 +69,7 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 
     # A monotone map of the key to 0..1 gives bins; sums of bins find the one in which the target is reached.
     dealt = (rows.join(targets, rows.source.eqNullSafe(targets.source)).drop(targets.source)
-             .withColumn("bin", F.floor(F.col("key") / (F.col("key") + F.sqrt(F.col("source_size") / F.col("n_rows"))) * F.col("bins"))))
+             .withColumn("bin", F.floor(F.col("key") / (F.col("key") + F.col("middle")) * F.col("bins"))))
     bins = dealt.groupBy("source", "bin").agg(F.sum("size").alias("words"), F.max("rest").alias("rest"))
     upto = Window.partitionBy("source").orderBy("bin").rowsBetween(Window.unboundedPreceding, 0)
     bins = (bins.withColumn("after", F.sum("words").over(upto)).withColumn("before", F.col("after") - F.col("words"))
