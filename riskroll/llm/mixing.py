@@ -33,7 +33,7 @@ def source_targets(sizes: DataFrame, weight: Column, most: int = MOST_COPIES) ->
             .withColumn("level", (F.sum("source_size").over(everything) - F.col("full_before")) / F.col("weight_left"))
             .withColumn("level", F.min(F.when(F.col("level") * F.col("weight") <= room, F.struct(room / F.col("weight"), "level"))).over(everything)["level"])
             .withColumn("target", F.least(room, F.col("level") * F.col("weight")))
-            .drop("weight", "full_before", "weight_left", "level"))
+            .drop("place", "weight", "full_before", "weight_left", "level"))
 
 
 def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
