@@ -53,7 +53,7 @@ class TreeParams:
     seed: int = 1
 
     def spark_depth(self) -> int:
-        d = max(1, math.ceil(math.log2(max(2, self.num_leaves))))
+        d = max(1, math.floor(math.log2(max(2, self.num_leaves))))
         if self.max_depth and self.max_depth > 0:
             d = min(d, self.max_depth)
         return min(d, 30)

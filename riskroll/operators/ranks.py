@@ -4,10 +4,12 @@
 in-memory buffer, which breaks when one key (a loan, a column) holds a large
 share of all rows.  Here a group's values are first reduced to value counts
 (a partial, map-side combined aggregate), then cut into ordered value
-buckets: a group with many distinct values gets up to ``MAX_BUCKETS``
-buckets, evenly spaced in asinh(value) between the group's extremes, so a
-hot group is spread over many tasks.  Bucket totals give per-bucket offsets
-(a window over at most ``MAX_BUCKETS`` rows per group), each bucket ranks
+buckets, one for every ``PER_BUCKET`` distinct values, so a hot group is
+spread over many tasks.  Buckets are evenly spaced between the group's
+extremes: whole numbers (hashes, keys) as they are, other numbers on a
+signed logarithmic scale.  The scale only picks the bucket; values are
+ordered by themselves.  Bucket totals give per-bucket offsets (a window over
+the group's buckets), each bucket ranks
 its own values, and offset plus local rank is the exact 1-based position of
 every distinct value.  Bucket numbers are a pure function of the data, so
 every branch of the plan (and every recomputation after a lost executor)
@@ -21,6 +23,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, FloatType
 from pyspark.sql.window import Window
 
 from riskroll.functions.expressions import finite_sql, present_sql, quote, sql_string
@@ -43,8 +46,7 @@ def to_long(df: DataFrame, keys, cols, *, finite_only: bool = True) -> DataFrame
     )
 
 
-# Buckets per group at most, and distinct values aimed at per bucket.
-MAX_BUCKETS = 1024
+# Distinct values aimed at per bucket.
 PER_BUCKET = 20_000
 
 
@@ -57,12 +59,13 @@ def _bucketed(df: DataFrame, groups, order_col: str, weight: str, descending: bo
     """
     g = list(groups) or ["_g0"]
     src = df if groups else df.withColumn("_g0", F.lit(0))
-    key = F.asinh(F.col(order_col).cast("double"))
-    if descending:
-        key = -key
+    value = F.col(order_col).cast("double")
+    if isinstance(df.schema[order_col].dataType, (DoubleType, FloatType)):
+        value = F.signum(value) * F.least(F.log1p(F.abs(value)), F.lit(710.0))  # 710: beyond the largest double
+    key = -value if descending else value
     src = src.withColumn("_k", key)
     gs = src.groupBy(*g).agg(F.min("_k").alias("_lo"), F.max("_k").alias("_hi"), F.count(F.lit(1)).alias("_d"))
-    nb = F.least(F.lit(MAX_BUCKETS), F.greatest(F.lit(1), F.ceil(F.col("_d") / F.lit(PER_BUCKET))))
+    nb = F.greatest(F.lit(1), F.ceil(F.col("_d") / F.lit(PER_BUCKET)))
     b = F.when(F.col("_hi") > F.col("_lo"),
                F.least(nb - 1, F.floor((F.col("_k") - F.col("_lo")) / (F.col("_hi") - F.col("_lo")) * nb))
                ).otherwise(F.lit(0)).cast("long")
@@ -74,7 +77,7 @@ def _bucketed(df: DataFrame, groups, order_col: str, weight: str, descending: bo
         F.coalesce(F.sum("_bc").over(wg.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_off"),
         F.sum("_bc").over(wg).alias("n"),
     )
-    order = [F.col("_k").asc()] + ([F.col("_tie").asc()] if "_tie" in df.columns else [])
+    order = [F.col(order_col).desc() if descending else F.col(order_col).asc()] + ([F.col("_tie").asc()] if "_tie" in df.columns else [])
     local = with_b.withColumn("_cum", F.sum(weight).over(
         Window.partitionBy(*g, "_b").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)))
     out = local.join(offs, [*g, "_b"]).drop("_b", "_k")

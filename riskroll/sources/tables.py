@@ -131,25 +131,13 @@ def nan_to_null(df: DataFrame) -> DataFrame:
     return df.selectExpr(*cols)
 
 
-_PLANS: dict = {}
-
-
 def read_table(spark: SparkSession, root: str, table: str, *, nan_as_null: bool = True) -> DataFrame:
     """Read one table, validate its keys and cast declared columns.
 
     Raises ``ValueError`` when a key column is missing or not integral.
-    Columns not declared pass through with their stored types.  The analysed
-    plan (not the data) is reused within a session.
+    Columns not declared pass through with their stored types.  Every call
+    lists the table's files anew, so rows added since are read.
     """
-    memo = (spark.sparkContext.applicationId, root, table, nan_as_null)
-    if memo in _PLANS:
-        return _PLANS[memo]
-    out = _read_table(spark, root, table, nan_as_null)
-    _PLANS[memo] = out
-    return out
-
-
-def _read_table(spark, root, table, nan_as_null):
     df = spark.read.parquet(table_path(root, table))
     stored = {f.name: f.dataType for f in df.schema.fields}
     for key in KEYS.get(table, ()):
