@@ -1,85 +1,21 @@
-"""Exact path-dependent TreeSHAP for Spark boosted-tree models.
-
-The trees of a fitted ``GBTClassificationModel`` are read from its saved
-node table (one row per node: split feature and threshold, children, cover
-from the impurity statistics) and broadcast; the node table is as large as
-the model, not the data.  Contributions are computed in ``mapInPandas``, one
-Arrow batch of applicants at a time: the TreeSHAP recursion of Lundberg et
-al. (2020, Algorithm 2) visits the same nodes in the same order for every
+"""Exact path-dependent TreeSHAP for boosted trees.
+
+Contributions are computed in ``mapInPandas``, one Arrow batch of applicants at a time: the TreeSHAP
+recursion of Lundberg et al. (2020, Algorithm 2) visits the same nodes in the same order for every
 row, only the "which child does x follow" fractions differ, so the whole
 batch moves through the recursion together as numpy vectors.
-
-Spark's GBT margin is m(x) = sum_t w_t f_t(x) and P(y=1) = 1 / (1 + exp(-2m)),
-so contributions to the log-odds are twice the weighted tree contributions.
 """
 
 from __future__ import annotations
 
-import uuid
-from dataclasses import dataclass
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from riskroll.session import fresh_path, ship_package
-
-
-@dataclass
-class Tree:
-    left: np.ndarray
-    right: np.ndarray
-    feature: np.ndarray
-    threshold: np.ndarray
-    value: np.ndarray
-    cover: np.ndarray
-    weight: float
-
-    def depth(self) -> int:
-        def d(i):
-            return 0 if self.left[i] < 0 else 1 + max(d(self.left[i]), d(self.right[i]))
-        return d(0)
-
-    def predict(self, X: np.ndarray) -> np.ndarray:
-        node = np.zeros(len(X), dtype=np.int64)
-        for _ in range(self.depth() + 1):
-            inner = self.left[node] >= 0
-            f = np.where(inner, self.feature[node], 0)
-            go_left = X[np.arange(len(X)), f] <= self.threshold[node]
-            node = np.where(inner, np.where(go_left, self.left[node], self.right[node]), node)
-        return self.value[node]
-
-    def expected(self) -> float:
-        leaves = self.left < 0
-        return float((self.value[leaves] * self.cover[leaves]).sum() / self.cover[0])
-
-
-def read_trees(gbt_model, spark) -> list[Tree]:
-    """Trees of a Spark GBT model from its saved node table (size of the model)."""
-    path = fresh_path(spark, "trees")
-    gbt_model.write().save(path)
-    nodes = spark.read.parquet(f"{path}/data").select(
-        "treeID", "nodeData.id", "nodeData.prediction", "nodeData.impurityStats", "nodeData.rawCount",
-        "nodeData.leftChild", "nodeData.rightChild", "nodeData.split.featureIndex",
-        F.col("nodeData.split.leftCategoriesOrThreshold").alias("thr")).toPandas()
-    weights = dict(enumerate(float(w) for w in gbt_model.treeWeights))
-    trees = []
-    for tid, g in nodes.groupby("treeID"):
-        g = g.sort_values("id")
-        pos = {int(i): k for k, i in enumerate(g["id"])}
-        left = np.array([pos.get(int(c), -1) if c >= 0 else -1 for c in g["leftChild"]], dtype=np.int64)
-        right = np.array([pos.get(int(c), -1) if c >= 0 else -1 for c in g["rightChild"]], dtype=np.int64)
-        feat = np.array([int(f) if l >= 0 else -1 for f, l in zip(g["featureIndex"], left)], dtype=np.int64)
-        thr = np.array([float(t[0]) if (l >= 0 and len(t)) else 0.0 for t, l in zip(g["thr"], left)])
-        cover = np.array([float(s[0]) if s is not None and len(s) else float(c)
-                          for s, c in zip(g["impurityStats"], g["rawCount"])])
-        root = pos[int(g["id"].min())]
-        if root != 0:
-            raise ValueError("unexpected node numbering")
-        trees.append(Tree(left, right, feat, thr, g["prediction"].to_numpy(float), cover, weights[int(tid)]))
-    return trees
+from riskroll.operators.boosting import Forest, Tree
+from riskroll.session import ship_package
 
 
 def _extend(fi, zf, of, pw, ud, pz, po, pi):
@@ -150,40 +86,37 @@ def tree_shap(tree: Tree, X: np.ndarray, phi: np.ndarray) -> None:
     recurse(0, 0, fi0, zf0, np.zeros((rows, cap)), np.zeros((rows, cap)), 1.0, np.ones(rows), -1)
 
 
-def contributions(trees: list[Tree], X: np.ndarray, scale: float = 2.0) -> tuple[np.ndarray, float, np.ndarray]:
-    """(contributions rows x features, base value, margin) in log-odds."""
+def contributions(forest: Forest, X: np.ndarray) -> tuple[np.ndarray, float]:
+    """(contributions rows x features, base value) in log-odds; a row's sum is its score's log-odds."""
     phi = np.zeros(X.shape)
-    margin = np.zeros(len(X))
-    base = 0.0
-    for t in trees:
+    base = forest.base
+    for t in forest.trees:
         part = np.zeros(X.shape)
         tree_shap(t, X, part)
         phi += t.weight * part
-        margin += t.weight * t.predict(X)
         base += t.weight * t.expected()
-    return scale * phi, scale * base, scale * margin
+    return phi, base
 
 
-def shap_long(scored_inputs: DataFrame, key: str, input_cols, feature_names, trees: list[Tree]) -> DataFrame:
+def shap_long(scored_inputs: DataFrame, key: str, input_cols, feature_names, forest: Forest) -> DataFrame:
     """(key, feature, position, value, base_value) for every row and model feature.
 
     ``input_cols`` are the model's input columns (after fill-and-scale), in
-    feature order.  The trees go to the executors inside the function closure
-    (Spark broadcasts large closures); only batches of rows are processed.
+    feature order.  The model is broadcast; only batches of rows are processed.
     """
     spark = scored_inputs.sparkSession
     ship_package(spark)
     names = list(feature_names)
     cols = list(input_cols)
-    bc = spark.sparkContext.broadcast(trees)
+    bc = spark.sparkContext.broadcast(forest)
 
     def run(batches):
-        ts = bc.value
+        model = bc.value
         for pdf in batches:
             if len(pdf) == 0:
                 continue
             X = pdf[cols].to_numpy(dtype=float)
-            phi, base, _ = contributions(ts, X)
+            phi, base = contributions(model, X)
             n, m = phi.shape
             yield pd.DataFrame({
                 key: np.repeat(pdf[key].to_numpy(), m),

@@ -1,77 +1,32 @@
 """Boosted-tree scoring models with their scaling, threshold and feature order.
 
-A scoring model is a Spark ML ``PipelineModel`` of three stages:
-
-1. a ``SQLTransformer`` that fills each feature's missing or infinite cells
-   with its training median and scales it by (x - median) / IQR, the fitted
-   numbers written into the SQL statement;
-2. a ``VectorAssembler`` fixing the feature order;
-3. a ``GBTClassifier`` model.
-
-The decision threshold and the feature list are saved next to the pipeline in
-the same folder, so scoring after a reload is identical to scoring before.
+A scoring model fills each feature's missing or infinite cells with its training median, scales it by
+(x - median) / IQR, turns text features into one indicator per training level, and scores the result with
+boosted trees.  All of it is saved as one text, so scoring after a reload is identical to scoring before.
 """
 
 from __future__ import annotations
 
 import json
-import math
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass, field
+from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import GBTClassifier
-from pyspark.ml.feature import SQLTransformer, VectorAssembler
-from pyspark.ml.functions import vector_to_array
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskroll.functions.expressions import finite_sql, quote
-from riskroll.operators import fitting, metrics
-from riskroll.operators.sampling import balanced_weights
+from riskroll.operators import fitting, metrics, ranks
+from riskroll.operators.boosting import BINS, Forest, Tree, TreeParams, grow_forests
+from riskroll.session import ship_package
 
 DEFAULT_THRESHOLD = 0.35
 
 
-@dataclass
-class TreeParams:
-    """Boosted-tree settings in the tuning vocabulary.
-
-    Spark's trees grow depth-wise, so the leaf limit becomes a depth limit
-    (a tree of depth d has at most 2^d leaves).  L1 and L2 penalties have no
-    counterpart in Spark's GBT and are recorded but not applied.
-    """
-
-    n_estimators: int = 100
-    learning_rate: float = 0.1
-    num_leaves: int = 31
-    max_depth: int = -1
-    subsample: float = 1.0
-    class_weight: str = "none"
-    reg_alpha: float = 0.0
-    reg_lambda: float = 0.0
-    seed: int = 1
-
-    def spark_depth(self) -> int:
-        d = max(1, math.floor(math.log2(max(2, self.num_leaves))))
-        if self.max_depth and self.max_depth > 0:
-            d = min(d, self.max_depth)
-        return min(d, 30)
-
-    def estimator(self, features_col: str = "features", label_col: str = "label") -> GBTClassifier:
-        gbt = GBTClassifier(
-            featuresCol=features_col, labelCol=label_col, maxIter=int(self.n_estimators),
-            stepSize=float(self.learning_rate), maxDepth=self.spark_depth(),
-            subsamplingRate=float(self.subsample), seed=int(self.seed), maxBins=32,
-            cacheNodeIds=True,
-        )
-        if self.class_weight == "balanced":
-            gbt.setWeightCol("weight")
-        return gbt
-
-
-def prep_statement(features, medians: dict, scales: dict, levels: dict | None = None) -> str:
-    """SQL of the fill-and-scale stage, with the fitted numbers inlined.
+def prep_columns(features, medians: dict, scales: dict, levels: dict | None = None) -> list[str]:
+    """SQL of the fill-and-scale step, with the fitted numbers inlined.
 
     Numeric features become ``_x{i}``; a text feature listed in ``levels``
     becomes one 0/1 indicator per training level (unseen levels give zeros).
@@ -89,17 +44,7 @@ def prep_statement(features, medians: dict, scales: dict, levels: dict | None =
         s = scales.get(c)
         s = 1.0 if s is None or s == 0 else float(s)
         cols.append(f"(coalesce({finite_sql(c)}, {m!r}) - {m!r}) / {s!r} AS `_x{i}`")
-    return "SELECT *, " + ", ".join(cols) + " FROM __THIS__"
-
-
-# Rows per training partition: tree learning makes several small jobs per
-# tree, so small inputs train fastest on few partitions.
-ROWS_PER_PARTITION = 200_000
-
-
-def training_partitions(df: DataFrame) -> int:
-    n = df.count()
-    return max(1, min(df.sparkSession.sparkContext.defaultParallelism, math.ceil(n / ROWS_PER_PARTITION)))
+    return cols
 
 
 def fit_prep(train: DataFrame, features) -> tuple[dict, dict]:
@@ -108,75 +53,100 @@ def fit_prep(train: DataFrame, features) -> tuple[dict, dict]:
     return {r["column"]: r["median"] for r in rs}, {r["column"]: r["scale"] for r in rs}
 
 
+def input_columns(features, levels: dict | None = None) -> list[str]:
+    """Model input columns in order: one per numeric feature, one per level of a text feature."""
+    levels = levels or {}
+    out = []
+    for i, c in enumerate(features):
+        if c in levels:
+            out += [f"_x{i}_{j}" for j in range(len(levels[c]))]
+        else:
+            out.append(f"_x{i}")
+    return out
+
+
 @dataclass
 class ScoringModel:
-    pipeline: PipelineModel
     features: list
+    medians: dict
+    scales: dict
+    levels: dict
+    forest: Forest
     threshold: float = DEFAULT_THRESHOLD
-    info: dict = field(default_factory=dict)
+
+    def inputs(self, df: DataFrame) -> DataFrame:
+        """Add the model's input columns."""
+        return df.selectExpr("*", *prep_columns(self.features, self.medians, self.scales, self.levels))
 
     def transform(self, df: DataFrame) -> DataFrame:
         """Add ``probability`` (of class 1) and ``prediction`` (1 iff probability > threshold)."""
-        out = self.pipeline.transform(df)
-        p = vector_to_array(F.col("probability"))[1]
-        cols = [c for c in df.columns if c not in ("probability", "prediction")]
-        return out.select(*cols, p.alias("probability")).withColumn(
-            "prediction", (F.col("probability") > F.lit(float(self.threshold))).cast("int"))
+        ship_package(df.sparkSession)
+        forest = self.forest
+
+        @F.pandas_udf("double")
+        def probability(inputs: pd.DataFrame) -> pd.Series:
+            return pd.Series(forest.probability(inputs.to_numpy(dtype=float)))
 
-    def with_threshold(self, t: float) -> "ScoringModel":
-        return ScoringModel(self.pipeline, self.features, float(t), dict(self.info))
+        cols = [c for c in df.columns if c not in ("probability", "prediction")]
+        scored = self.inputs(df.select(*cols)).select(
+            *cols, probability(F.struct(*input_columns(self.features, self.levels))).alias("probability"))
+        return scored.withColumn("prediction", (F.col("probability") > F.lit(float(self.threshold))).cast("int"))
 
     def save(self, path: str) -> None:
-        """Pipeline (scaler, feature order, trees) and threshold into one folder."""
-        self.pipeline.write().overwrite().save(f"{path}/pipeline")
+        """Write scaler, feature order, trees and threshold into the new folder ``path``."""
+        trees = [{k: v.tolist() if isinstance(v, np.ndarray) else v for k, v in vars(t).items()} for t in self.forest.trees]
+        text = json.dumps(dict(vars(self), forest={"base": self.forest.base, "trees": trees}))
         spark = SparkSession.getActiveSession()
-        meta = json.dumps({"features": self.features, "threshold": self.threshold, "info": self.info})
-        spark.createDataFrame([(meta,)], "value string").coalesce(1).write.mode("overwrite").text(f"{path}/meta")
+        spark.createDataFrame([(text,)], "value string").coalesce(1).write.text(path)
 
     @staticmethod
     def load(spark: SparkSession, path: str) -> "ScoringModel":
-        meta = json.loads(spark.read.text(f"{path}/meta").first()["value"])
-        return ScoringModel(PipelineModel.load(f"{path}/pipeline"), meta["features"], meta["threshold"],
-                            meta.get("info", {}))
+        saved = json.loads(spark.read.text(path, wholetext=True).first()["value"])
+        trees = [Tree(**{k: np.array(v) if isinstance(v, list) else v for k, v in t.items()}) for t in saved["forest"]["trees"]]
+        return ScoringModel(**dict(saved, forest=Forest(saved["forest"]["base"], trees)))
 
-    def gbt(self):
-        return self.pipeline.stages[-1]
 
+def fit_scoring_models(training: list[DataFrame], features, plans: list[tuple[int, TreeParams]], label: str = "TARGET",
+                       threshold: float = DEFAULT_THRESHOLD, categorical=()) -> list[ScoringModel]:
+    """Fit one model for each (number of a training set, settings) of ``plans``, all in the same passes.
 
-def input_columns(features, levels: dict | None = None) -> list[str]:
-    """Model input columns in order: one per numeric feature, one per level of a text feature."""
-    levels = levels or {}
-    out = []
-    for i, c in enumerate(features):
-        if c in levels:
-            out += [f"_x{i}_{j}" for j in range(len(levels[c]))]
-        else:
-            out.append(f"_x{i}")
-    return out
-
-
-def fit_scoring_model(train: DataFrame, features, params: TreeParams | None = None,
-                      label: str = "TARGET", threshold: float = DEFAULT_THRESHOLD,
-                      categorical=()) -> ScoringModel:
-    """Fit fill-and-scale (and one-hot levels of ``categorical``) on the
-    training rows, then the boosted trees."""
-    params = params or TreeParams()
+    Filling, scaling and bins are learnt from each training set alone.
+    """
     features = list(features)
-    cats = [c for c in features if c in set(categorical)]
-    levels = {c: [lv for lv in v if lv != "missing"] for c, v in fitting.category_levels(train, cats).items()}
-    med, scale = fit_prep(train, [c for c in features if c not in levels])
-    data = train.withColumn("label", F.col(label).cast("double"))
-    if params.class_weight == "balanced":
-        data = balanced_weights(data, "label")
-    data = data.coalesce(training_partitions(data))
-    pipe = Pipeline(stages=[
-        SQLTransformer(statement=prep_statement(features, med, scale, levels)),
-        VectorAssembler(inputCols=input_columns(features, levels), outputCol="features"),
-        params.estimator(),
-    ])
-    model = pipe.fit(data)
-    return ScoringModel(model, features, float(threshold),
-                        {"params": params.__dict__, "medians": med, "scales": scale, "levels": levels})
+    numeric = [c for c in features if c not in set(categorical)]
+    rows = reduce(DataFrame.unionByName, [
+        df.select(F.lit(i).alias("_set"), F.col(label).cast("int").alias("_y"), *features) for i, df in enumerate(training)]).cache()
+    found = fitting.category_levels(rows, [c for c in features if c not in numeric])
+    levels = {c: [lv for lv in v if lv != "missing"] for c, v in found.items()}
+    groups = ["_set", "column"]
+    ranked = ranks.value_ranks(ranks.to_long(rows, ["_set"], numeric), groups).cache()
+    medians, scales, cuts = ([{} for _ in training] for _ in range(3))
+    for r in ranks.quantiles_of_ranks(ranked, groups, [0.25, 0.5, 0.75], ["q1", "median", "q3"]).collect():
+        medians[r["_set"]][r["column"]] = r["median"]
+        scales[r["_set"]][r["column"]] = (r["q3"] - r["q1"]) or 1.0
+    for r in ranks.bin_edges(ranked, BINS).select(*groups, "value").collect():
+        cuts[r["_set"]].setdefault(r["column"], []).append(r["value"])
+    ranked.unpersist()
+    edges, prepared = {}, []
+    for i in range(len(training)):
+        edges[i] = []
+        for c in features:
+            if c in levels:
+                edges[i] += [np.array([0.5])] * len(levels[c])
+            else:
+                edges[i].append((np.sort(cuts[i].get(c, [])) - medians[i].get(c, 0.0)) / scales[i].get(c, 1.0))
+        prepared.append(rows.where(F.col("_set") == i).selectExpr(
+            "_set", "_y", *prep_columns(features, medians[i], scales[i], levels)))
+    forests = grow_forests(reduce(DataFrame.union, prepared), input_columns(features, levels), edges, plans)
+    rows.unpersist()
+    return [ScoringModel(features, medians[s], scales[s], levels, forest, float(threshold))
+            for (s, _), forest in zip(plans, forests)]
+
+
+def fit_scoring_model(train: DataFrame, features, params: TreeParams | None = None, label: str = "TARGET",
+                      threshold: float = DEFAULT_THRESHOLD, categorical=()) -> ScoringModel:
+    """Fit filling, scaling, the levels of ``categorical`` and the boosted trees on the training rows."""
+    return fit_scoring_models([train], features, [(0, params or TreeParams())], label, threshold, categorical)[0]
 
 
 def fold_metrics(scored: DataFrame, label: str = "TARGET") -> dict:
@@ -191,27 +161,26 @@ def fold_metrics(scored: DataFrame, label: str = "TARGET") -> dict:
     }
 
 
-def cross_validate(data: DataFrame, features, params: TreeParams, threshold: float = 0.5,
-                   label: str = "TARGET", fold_col: str = "fold", folds: int = 4,
-                   resample=None, parallel: int = 4, fitter=None) -> list[dict]:
-    """Fit on all folds but one, score the held-out fold; one metrics dict per fold.
+def fold_parts(data: DataFrame, fold_col: str = "fold", folds: int = 4, resample=None) -> list[tuple[DataFrame, DataFrame]]:
+    """Training and held-out rows of each fold; ``resample`` is applied to training rows only."""
+    parts = [(data.where(F.col(fold_col) != f), data.where(F.col(fold_col) == f)) for f in range(folds)]
+    return [(resample(train) if resample else train, held) for train, held in parts]
 
-    ``resample`` (a function of the training rows) is applied inside each
-    training part only.  ``fitter`` (training rows to a model with
-    ``transform``) replaces the boosted trees.  Fold fits run concurrently as separate Spark jobs.
-    """
-    data = data.cache()
 
+def score_folds(fitted, parts, label: str = "TARGET") -> list[dict]:
+    """One metrics dict per fold, from the fold's model on its held-out rows; folds are scored side by side."""
     def one(f):
-        train = data.where(F.col(fold_col) != f)
-        if resample is not None:
-            train = resample(train)
-        m = fitter(train) if fitter else fit_scoring_model(train, features, params, label, threshold)
-        scored = m.transform(data.where(F.col(fold_col) == f))
-        return dict(fold=f, **fold_metrics(scored, label))
-
-    try:
-        with ThreadPoolExecutor(max_workers=max(1, parallel)) as ex:
-            return list(ex.map(one, range(folds)))
-    finally:
-        data.unpersist()
+        return dict(fold=f, **fold_metrics(fitted[f].transform(parts[f][1]), label))
+
+    with ThreadPoolExecutor(max_workers=len(parts)) as ex:
+        return list(ex.map(one, range(len(parts))))
+
+
+def cross_validate(data: DataFrame, features, params: TreeParams, threshold: float = 0.5, label: str = "TARGET") -> list[dict]:
+    """Fit on all folds but one, score the held-out fold; one metrics dict per fold."""
+    data = data.cache()
+    parts = fold_parts(data)
+    fitted = fit_scoring_models([train for train, _ in parts], features, [(f, params) for f in range(len(parts))], label, threshold)
+    out = score_folds(fitted, parts, label)
+    data.unpersist()
+    return out

@@ -113,9 +113,13 @@ def quantiles(long: DataFrame, groups, probs, names=None) -> DataFrame:
     interpolates between the values at its floor and ceiling.  Returns
     (groups..., n, one column per probability).
     """
+    return quantiles_of_ranks(value_ranks(long, groups), groups, probs, names)
+
+
+def quantiles_of_ranks(ranks: DataFrame, groups, probs, names=None) -> DataFrame:
+    """``quantiles`` of a table that ``value_ranks`` made."""
     g = list(groups)
     names = list(names) if names else [f"q{i}" for i in range(len(probs))]
-    ranks = value_ranks(long, g)
     aggs = []
     wanted = None
     for q, name in zip(probs, names):
@@ -174,3 +178,9 @@ def positions(df: DataFrame, order_cols, groups=(), name: str = "position") -> D
     src = df.withColumn("_one", F.lit(1)).withColumn("_tie", F.struct(*o))
     r = _bucketed(src, list(groups), o[0], "_one")
     return r.select(*df.columns, (F.col("_off") + F.col("_cum")).cast("long").alias(name))
+
+
+def bin_edges(ranks: DataFrame, bins: int) -> DataFrame:
+    """Rows of a ``value_ranks`` table whose values end one of ``bins`` equally filled bins, the last one left out."""
+    crossed = F.floor(F.col("rank_hi") * bins / F.col("n")) > F.floor((F.col("rank_lo") - 1) * bins / F.col("n"))
+    return ranks.where(crossed & (F.col("rank_hi") < F.col("n")))

@@ -9,30 +9,22 @@ from riskroll.operators import explain
 from riskroll.plans.modeling import KEY, applicants, saved_model
 
 
-def _model_inputs(model, df: DataFrame) -> DataFrame:
-    """Rows after the model's fill-and-scale stage: key plus the model inputs."""
-    prep = model.pipeline.stages[0]
-    return prep.transform(df)
-
-
-def contributions_for(spark: SparkSession, model, rows: DataFrame) -> DataFrame:
-    trees = explain.read_trees(model.gbt(), spark)
-    inputs = _model_inputs(model, rows)
+def contributions_for(model, rows: DataFrame) -> DataFrame:
     cols = [f"_x{i}" for i in range(len(model.features))]
-    return explain.shap_long(inputs, KEY, cols, model.features, trees)
+    return explain.shap_long(model.inputs(rows), KEY, cols, model.features, model.forest)
 
 
 def tree_shap_contributions(spark: SparkSession, root: str, model_path: str | None = None) -> DataFrame:
     """Each applicant's per-feature contribution to the model's log-odds, and the base value."""
     m = saved_model(spark, root, model_path)
-    long = contributions_for(spark, m, applicants(spark, root))
+    long = contributions_for(m, applicants(spark, root))
     return long.select(KEY, "feature", "value", "base_value")
 
 
 def positive_contributions(spark: SparkSession, root: str, model_path: str | None = None) -> DataFrame:
     """Features pushing each applicant toward default, largest first, ties in model order."""
     m = saved_model(spark, root, model_path)
-    long = contributions_for(spark, m, applicants(spark, root))
+    long = contributions_for(m, applicants(spark, root))
     return explain.rank_positive(long, KEY).select(KEY, "feature", "value", "rank")
 
 
@@ -44,7 +36,7 @@ def explain_applicant(spark: SparkSession, root: str, id: int | None = None,
     if id is None:
         id = app.agg(F.min(KEY)).first()[0]
     one = app.where(F.col(KEY) == F.lit(int(id)))
-    long = contributions_for(spark, m, one)
+    long = contributions_for(m, one)
     ranked = explain.rank_positive(long, KEY, "positive_rank").select(KEY, "feature", "positive_rank")
     return long.join(ranked, [KEY, "feature"], "left").select(
         KEY, "feature", "value", F.col("positive_rank").cast("int"), "base_value")
@@ -53,5 +45,5 @@ def explain_applicant(spark: SparkSession, root: str, id: int | None = None,
 def explanation_payloads(spark: SparkSession, root: str, model_path: str | None = None) -> DataFrame:
     """One JSON explanation per applicant: values, names, positive pairs by rank."""
     m = saved_model(spark, root, model_path)
-    long = contributions_for(spark, m, applicants(spark, root))
+    long = contributions_for(m, applicants(spark, root))
     return explain.payloads(long, KEY)

@@ -6,21 +6,22 @@ import hashlib
 import math
 import random
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskroll.operators import metrics, models, sampling
-from riskroll.operators.models import ScoringModel, TreeParams
+from riskroll.operators import metrics, models, oversampling, sampling, selection
+from riskroll.operators.boosting import TreeParams
+from riskroll.operators.conform import REQUEST_FIELDS
+from riskroll.operators.linear import LinearScorer, fit_modified_huber
+from riskroll.operators.models import ScoringModel
 from riskroll.plans.profiles import numeric_features
-from riskroll.session import fresh_path, shared_dir
+from riskroll.session import fresh_path, path_exists, shared_dir
 from riskroll.sources.tables import read_table
 
 DEFAULT_SEED = 42
 KEY, LABEL = "SK_ID_CURR", "TARGET"
-# Settings of the model that the scoring and explanation jobs load when no
-# model is given: a small, quick forest of the default learning rate.
-SERVING_PARAMS = TreeParams(n_estimators=30, num_leaves=16, learning_rate=0.1)
 
 
 def applicants(spark: SparkSession, root: str) -> DataFrame:
@@ -48,24 +49,28 @@ def train_boosted_trees(spark: SparkSession, root: str, seed: int = DEFAULT_SEED
     return m.transform(test).select(KEY, F.col(LABEL).cast("int").alias(LABEL), "probability")
 
 
-def _model_dir(spark, root, name):
-    tag = hashlib.sha1(root.encode()).hexdigest()[:10]
-    return f"{shared_dir(spark)}/models/{name}-{tag}"
+def _model_dir(app: DataFrame, name: str) -> str:
+    """Where the model of these applicants is kept; other rows give another folder."""
+    state = app.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("*"))).first()
+    tag = hashlib.sha1(repr((tuple(state), app.columns)).encode()).hexdigest()[:16]
+    return f"{shared_dir(app.sparkSession)}/models/{name}-{tag}"
 
 
-def saved_model(spark: SparkSession, root: str, path: str | None = None, seed: int = DEFAULT_SEED) -> ScoringModel:
-    """Load the scoring model at ``path``; without one, the serving model of
-    these tables (fitted on their training split and saved on first use)."""
-    if path is not None:
-        return ScoringModel.load(spark, path)
-    path = _model_dir(spark, root, "serving")
-    try:
-        return ScoringModel.load(spark, path)
-    except Exception:
-        app = with_split(applicants(spark, root), seed)
-        m = models.fit_scoring_model(app.where(F.col("split") == "train"), model_features(app), SERVING_PARAMS)
-        m.save(path)
-        return ScoringModel.load(spark, path)
+def served_model(app: DataFrame, threshold: float = 0.5, seed: int = DEFAULT_SEED) -> ScoringModel:
+    """The model that ``train_and_evaluate`` reports on: fitted on the undersampled training split."""
+    split = with_split(app, seed)
+    train = sampling.undersample(split.where(F.col("split") == "train").drop("split"), KEY, LABEL, seed)
+    return models.fit_scoring_model(train, model_features(app), TreeParams(seed=seed), LABEL, threshold)
+
+
+def saved_model(spark: SparkSession, root: str, path: str | None = None) -> ScoringModel:
+    """Load the model saved at ``path``; without one, the served model of these tables, fitted and saved on first use."""
+    if path is None:
+        app = applicants(spark, root)
+        path = _model_dir(app, "served")
+        if not path_exists(spark, path):
+            served_model(app).save(path)
+    return ScoringModel.load(spark, path)
 
 
 def score_applicants_batch(spark: SparkSession, root: str, model_path: str | None = None) -> DataFrame:
@@ -74,18 +79,16 @@ def score_applicants_batch(spark: SparkSession, root: str, model_path: str | Non
     return m.transform(applicants(spark, root)).select(KEY, "probability", "prediction")
 
 
-def model_roundtrip(spark: SparkSession, root: str, seed: int = DEFAULT_SEED, threshold: float = 0.5,
-                    out_dir: str | None = None) -> DataFrame:
-    """Fit, save (pipeline, scaler, threshold, feature order) to one folder, reload, score everyone."""
-    app = with_split(applicants(spark, root), seed)
-    m = models.fit_scoring_model(app.where(F.col("split") == "train"), model_features(app),
-                                 SERVING_PARAMS, threshold=threshold)
+def model_roundtrip(spark: SparkSession, root: str, threshold: float = 0.5, out_dir: str | None = None) -> DataFrame:
+    """Fit the served model, save it (scaler, trees, threshold, feature order) to one folder, reload it, score everyone."""
+    app = applicants(spark, root)
+    m = served_model(app, threshold)
     path = out_dir or fresh_path(spark, "model")
     m.save(path)
     back = ScoringModel.load(spark, path)
     if back.features != m.features or back.threshold != m.threshold:
         raise RuntimeError("reloaded model differs from the saved one")
-    return back.transform(applicants(spark, root)).select(KEY, "probability", "prediction")
+    return back.transform(app).select(KEY, "probability", "prediction")
 
 
 # ---- cross-validation and tuning ---------------------------------------------------
@@ -113,16 +116,15 @@ def cross_validate(spark: SparkSession, root: str, params: TreeParams | None = N
     return _cv_rows(spark, per)
 
 
-def gain_loss(app: DataFrame, features, params: TreeParams, threshold: float, parallel: int = 4) -> float:
-    per = models.cross_validate(app, features, params, threshold, parallel=parallel)
-    return 1.0 - sum(f["gain"] for f in per) / len(per)
+def mean_gain_loss(per_fold: list[dict]) -> float:
+    return 1.0 - sum(f["gain"] for f in per_fold) / len(per_fold)
 
 
 def cv_gain_loss(spark: SparkSession, root: str, params: TreeParams | None = None,
                  threshold: float = 0.5) -> DataFrame:
     """One minus the mean normalized gain over four stratified folds."""
     app = _with_folds(applicants(spark, root))
-    loss = gain_loss(app, model_features(app), params or TreeParams(), threshold)
+    loss = mean_gain_loss(models.cross_validate(app, model_features(app), params or TreeParams(), threshold))
     return spark.createDataFrame([(float(threshold), loss)], "threshold double, loss double")
 
 
@@ -144,20 +146,22 @@ def draw_trial(rng: random.Random) -> dict:
     }
 
 
-def search(app: DataFrame, features, trials: int, seed: int, parallel_trials: int = 2) -> list[dict]:
+def search(app: DataFrame, features, trials: int, seed: int) -> list[dict]:
+    """Draw settings and find each one's gain loss over the folds of ``app``; all models grow in the same passes."""
     rng = random.Random(seed)
     draws = [draw_trial(rng) for _ in range(trials)]
-
-    def run(d):
-        p = TreeParams(**{k: v for k, v in d.items() if k != "threshold"}, seed=seed)
-        return dict(d, loss=gain_loss(app, features, p, d["threshold"]))
-
-    with ThreadPoolExecutor(max_workers=parallel_trials) as ex:
-        done = list(ex.map(run, draws))
-    best = min(range(len(done)), key=lambda i: (done[i]["loss"], i))
-    for i, d in enumerate(done):
-        d["trial"], d["best"] = i + 1, i == best
-    return done
+    app = app.cache()
+    parts = models.fold_parts(app)
+    settings = [TreeParams(**{k: v for k, v in d.items() if k != "threshold"}, seed=seed) for d in draws]
+    plans = [(f, p) for p in settings for f in range(len(parts))]
+    fitted = models.fit_scoring_models([train for train, _ in parts], features, plans, LABEL)
+    done = []
+    for i, d in enumerate(draws):
+        of_trial = [replace(m, threshold=d["threshold"]) for m in fitted[i * len(parts):(i + 1) * len(parts)]]
+        done.append(dict(d, trial=i + 1, loss=mean_gain_loss(models.score_folds(of_trial, parts, LABEL))))
+    app.unpersist()
+    best = min(done, key=lambda d: (d["loss"], d["trial"]))
+    return [dict(d, best=d is best) for d in done]
 
 
 def hyperparameter_search(spark: SparkSession, root: str, trials: int = 5, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -191,62 +195,81 @@ def evaluate_holdout(scored: DataFrame) -> dict:
     }
 
 
-def train_and_evaluate_model(app: DataFrame, features, sampling_mode: str = "none", threshold: float = 0.5,
-                             params: TreeParams | None = None, seed: int = DEFAULT_SEED, kind: str = "boosted_trees"):
-    """Hold out a fifth, cross-validate on the rest (resampling inside each
-    training fold), fit on the resampled training rows, evaluate the holdout.
-    ``kind`` is 'boosted_trees' or 'modified_huber'.  Returns (model, metrics dict)."""
-    params = params or TreeParams(seed=seed)
+def oversample_border(rows: DataFrame, features, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Applicants, missing cells filled, with synthetic defaulting ones near the class border; in the features' own units."""
+    med, scale = models.fit_prep(rows, features)
+    med = {c: med.get(c) or 0.0 for c in features}
+    scale = {c: scale.get(c) or 1.0 for c in features}
+    scaled = rows.selectExpr(KEY, LABEL, *models.prep_columns(features, med, scale))
+    out = oversampling.border_oversample(scaled, KEY, LABEL, models.input_columns(features), seed)
+    return out.select(LABEL, *((F.col(f"_x{i}") * scale[c] + med[c]).alias(c) for i, c in enumerate(features)), "synthetic")
+
+
+def borderline_smote(spark: SparkSession, root: str, seed: int = DEFAULT_SEED) -> DataFrame:
+    """All applicants and synthetic defaulting ones near the class border, up to 0.66 for each other applicant."""
+    app = applicants(spark, root)
+    return oversample_border(app, model_features(app), seed)
+
+
+RESAMPLING = {
+    "none": lambda rows, features, seed: rows,
+    "undersample": lambda rows, features, seed: sampling.undersample(rows, KEY, LABEL, seed),
+    "borderline": oversample_border,
+}
+
+
+def _fit_linear_models(training: list[DataFrame], features, threshold: float) -> list[LinearScorer]:
+    def one(rows):
+        theta, _, med, scale = fit_linear(rows, features)
+        return LinearScorer(theta, features, med, scale, threshold)
+
+    with ThreadPoolExecutor(max_workers=4) as ex:
+        return list(ex.map(one, training))
+
+
+def fit_and_evaluate(app: DataFrame, features, kind: str = "boosted_trees", modes=("undersample",), threshold: float = 0.5,
+                     params: TreeParams | None = None, seed: int = DEFAULT_SEED) -> dict:
+    """Hold out a fifth, cross-validate on the rest (resampling inside each training fold), fit on the
+    resampled training rows, evaluate the holdout: (model, metrics) for each way of resampling."""
     split = sampling.split_train_test(app, KEY, seed).cache()
     train = split.where(F.col("split") == "train").drop("split")
     test = split.where(F.col("split") == "test").drop("split")
-    resample = None
-    if sampling_mode == "undersample":
-        def resample(df):
-            return sampling.undersample(df, KEY, LABEL, seed)
-    elif sampling_mode != "none":
-        raise ValueError(f"unknown sampling {sampling_mode}")
+    folds = sampling.stratified_folds(train, KEY, LABEL).cache()
+    parts, training = {}, []
+    for mode in modes:
+        def resample(rows, mode=mode):
+            return RESAMPLING[mode](rows, features, seed)
+        parts[mode] = models.fold_parts(folds, resample=resample)
+        training += [rows for rows, _ in parts[mode]] + [resample(train)]
     if kind == "boosted_trees":
-        def fitter(rows):
-            return models.fit_scoring_model(rows, features, params, threshold=threshold)
+        plans = [(i, params or TreeParams(seed=seed)) for i in range(len(training))]
+        fitted = models.fit_scoring_models(training, features, plans, LABEL, threshold)
     elif kind == "modified_huber":
-        def fitter(rows):
-            from riskroll.operators.linear import LinearScorer
-
-            theta, _, med, scale = fit_linear(rows, features)
-            return LinearScorer(theta, features, med, scale, threshold)
+        fitted = _fit_linear_models(training, features, threshold)
     else:
         raise ValueError(f"unknown model {kind}")
-    folds = sampling.stratified_folds(train, KEY, LABEL)
-    per = models.cross_validate(folds, features, params, threshold, resample=resample, fitter=fitter)
-    fit_rows = resample(train) if resample else train
-    model = fitter(fit_rows)
-    out = {
-        "cv_label_auc": sum(f["label_auc"] for f in per) / len(per),
-        "cv_accuracy": sum(f["accuracy"] for f in per) / len(per),
-        "cv_gain": sum(f["gain"] for f in per) / len(per),
-    }
-    out.update(evaluate_holdout(model.transform(test)))
+    out = {}
+    for mode in modes:
+        *of_folds, model = fitted[:len(parts[mode]) + 1]
+        fitted = fitted[len(parts[mode]) + 1:]
+        per = models.score_folds(of_folds, parts[mode], LABEL)
+        means = {f"cv_{k}": sum(f[k] for f in per) / len(per) for k in ("label_auc", "accuracy", "gain")}
+        out[mode] = (model, means | evaluate_holdout(model.transform(test)))
+    folds.unpersist()
     split.unpersist()
-    return model, out
+    return out
 
 
 COMPARED_MODELS = ("boosted_trees", "modified_huber")
-COMPARED_SAMPLING = ("none", "undersample")
 
 
 def compare_models(spark: SparkSession, root: str, threshold: float = 0.5, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Train-and-evaluate metrics of every model and resampling setting, one row per metric."""
-    app = applicants(spark, root).cache()
-    feats = model_features(app)
+    """Train-and-evaluate metrics of every model and way of resampling, one row per metric."""
+    app = applicants(spark, root)
     rows = []
-    try:
-        for kind in COMPARED_MODELS:
-            for mode in COMPARED_SAMPLING:
-                _, res = train_and_evaluate_model(app, feats, mode, threshold, seed=seed, kind=kind)
-                rows += [(kind, mode, k, None if v is None else float(v)) for k, v in res.items()]
-    finally:
-        app.unpersist()
+    for kind in COMPARED_MODELS:
+        for mode, (_, res) in fit_and_evaluate(app, model_features(app), kind, RESAMPLING, threshold, seed=seed).items():
+            rows += [(kind, mode, k, None if v is None else float(v)) for k, v in res.items()]
     return spark.createDataFrame(rows, "model string, sampling string, metric string, value double")
 
 
@@ -254,7 +277,7 @@ def train_and_evaluate(spark: SparkSession, root: str, sampling_mode: str = "und
                        out_dir: str | None = None) -> DataFrame:
     """Holdout metrics of boosted trees with scaling (and undersampling) fitted on training rows only."""
     app = applicants(spark, root)
-    model, res = train_and_evaluate_model(app, model_features(app), sampling_mode, threshold)
+    model, res = fit_and_evaluate(app, model_features(app), modes=(sampling_mode,), threshold=threshold)[sampling_mode]
     model.save(out_dir or fresh_path(spark, "trained-model"))
     return spark.createDataFrame(list(res.items()), "metric string, value double")
 
@@ -263,19 +286,13 @@ def train_and_evaluate(spark: SparkSession, root: str, sampling_mode: str = "und
 
 def request_model(spark: SparkSession, root: str, seed: int = DEFAULT_SEED) -> ScoringModel:
     """The model over the request payload fields, fitted on the training split and saved on first use."""
-    from riskroll.operators.conform import REQUEST_FIELDS
-
-    path = _model_dir(spark, root, "requests")
-    try:
-        return ScoringModel.load(spark, path)
-    except Exception:
-        fields = [n for n, _ in REQUEST_FIELDS]
+    app = applicants(spark, root)
+    path = _model_dir(app, "requests")
+    if not path_exists(spark, path):
+        train = with_split(app, seed).where(F.col("split") == "train")
         texts = [n for n, t in REQUEST_FIELDS if t == "string"]
-        app = with_split(applicants(spark, root), seed)
-        m = models.fit_scoring_model(app.where(F.col("split") == "train"), fields, SERVING_PARAMS,
-                                     categorical=texts)
-        m.save(path)
-        return ScoringModel.load(spark, path)
+        models.fit_scoring_model(train, [n for n, _ in REQUEST_FIELDS], TreeParams(seed=seed), categorical=texts).save(path)
+    return ScoringModel.load(spark, path)
 
 
 def score_request_stream(spark: SparkSession, root: str, template_id: int | None = None,
@@ -299,12 +316,8 @@ def score_request_stream(spark: SparkSession, root: str, template_id: int | None
 def fit_linear(train: DataFrame, features):
     """Fill and scale with training medians and IQR, then fit the modified-Huber model.
     Returns (weights, objective, medians, scales)."""
-    from riskroll.operators.linear import fit_modified_huber
-
     med, scale = models.fit_prep(train, features)
-    from pyspark.ml.feature import SQLTransformer
-
-    rows = SQLTransformer(statement=models.prep_statement(features, med, scale)).transform(train)
+    rows = train.selectExpr(LABEL, *models.prep_columns(features, med, scale))
     cols = [f"_x{i}" for i in range(len(features))]
     theta, J = fit_modified_huber(rows, cols, LABEL)
     return theta, J, med, scale
@@ -329,14 +342,10 @@ def boruta_select(spark: SparkSession, root: str, seed: int = 1, max_rounds: int
     apart from the filled ones, and shadows are permutations of the filled
     columns.
     """
-    from pyspark.ml.feature import SQLTransformer
-
-    from riskroll.operators import selection
-
     app = applicants(spark, root)
     feats = model_features(app)
     med, _ = models.fit_prep(app, feats)
-    filled = SQLTransformer(statement=models.prep_statement(feats, med, {})).transform(app)
+    filled = app.selectExpr(KEY, LABEL, *models.prep_columns(feats, med, {}))
     inputs = [f"_x{i}" for i in range(len(feats))]
     rows = selection.boruta(filled, KEY, LABEL, inputs, seed=seed,
                             max_rounds=max_rounds or selection.MAX_ROUNDS)

@@ -135,25 +135,6 @@ def test_rollup_stats_against_pandas(spark):
     assert got[3]["v_mean"] is None and got[3]["v_sum"] == 0.0
 
 
-def test_tree_contributions_add_up_to_the_margin(spark):
-    from pyspark.ml.classification import GBTClassifier
-    from pyspark.ml.feature import VectorAssembler
-
-    from riskroll.operators import explain
-
-    rng = np.random.default_rng(4)
-    X = rng.normal(size=(300, 3))
-    y = ((X[:, 0] > 0) ^ (X[:, 1] > 0.5)).astype(float)
-    pdf = pd.DataFrame(X, columns=["a", "b", "c"]).assign(label=y)
-    data = VectorAssembler(inputCols=["a", "b", "c"], outputCol="features").transform(spark.createDataFrame(pdf))
-    model = GBTClassifier(maxIter=5, maxDepth=3, seed=1).fit(data)
-    trees = explain.read_trees(model, spark)
-    phi, base, margin = explain.contributions(trees, X)
-    assert np.allclose(phi.sum(axis=1) + base, margin)
-    raw = np.array([r["rawPrediction"][1] for r in model.transform(data).select("rawPrediction").collect()])
-    assert np.allclose(margin, 2 * raw)
-
-
 def test_chi_square_matches_closed_form(spark):
     rows = [("a", "x")] * 30 + [("a", "y")] * 10 + [("b", "x")] * 12 + [("b", "y")] * 28
     df = spark.createDataFrame(rows, "p string, q string")

@@ -5,7 +5,6 @@ import pandas as pd
 import pytest
 
 from riskroll.operators.conform import conform_requests
-from riskroll.operators.models import TreeParams
 from riskroll.operators.ranks import medians, positions, quantiles, to_long
 from riskroll.operators.stats import correlation_pairs
 from riskroll.sources.tables import read_table
@@ -54,11 +53,6 @@ def test_tables_show_rows_added_later(spark, tmp_path):
     assert read_table(spark, str(tmp_path), "application_train").count() == 20
 
 
-def test_trees_keep_their_leaf_limit():
-    for leaves in (2, 16, 31, 32, 52):
-        assert 2 ** TreeParams(num_leaves=leaves).spark_depth() <= leaves
-
-
 class _Constant:
     """Stands in for a scoring model."""
 
