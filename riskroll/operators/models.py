@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from riskroll.functions.expressions import finite_sql, quote
 from riskroll.operators import fitting, metrics, ranks
 from riskroll.operators.boosting import BINS, Forest, Tree, TreeParams, grow_forests
-from riskroll.session import ship_package
+from riskroll.session import ship_package, stored
 
 DEFAULT_THRESHOLD = 0.35
 
@@ -114,19 +114,19 @@ def fit_scoring_models(training: list[DataFrame], features, plans: list[tuple[in
     """
     features = list(features)
     numeric = [c for c in features if c not in set(categorical)]
-    rows = reduce(DataFrame.unionByName, [
-        df.select(F.lit(i).alias("_set"), F.col(label).cast("int").alias("_y"), *features) for i, df in enumerate(training)]).cache()
+    rows = stored(reduce(DataFrame.unionByName, [
+        df.select(F.lit(i).alias("_set"), F.col(label).cast("int").alias("_y"), *features)
+        for i, df in enumerate(training)]), "training-rows")
     found = fitting.category_levels(rows, [c for c in features if c not in numeric])
     levels = {c: [lv for lv in v if lv != "missing"] for c, v in found.items()}
     groups = ["_set", "column"]
-    ranked = ranks.value_ranks(ranks.to_long(rows, ["_set"], numeric), groups).cache()
+    ranked = stored(ranks.value_ranks(ranks.to_long(rows, ["_set"], numeric), groups), "value-ranks")
     medians, scales, cuts = ([{} for _ in training] for _ in range(3))
     for r in ranks.quantiles_of_ranks(ranked, groups, [0.25, 0.5, 0.75], ["q1", "median", "q3"]).collect():
         medians[r["_set"]][r["column"]] = r["median"]
         scales[r["_set"]][r["column"]] = (r["q3"] - r["q1"]) or 1.0
     for r in ranks.bin_edges(ranked, BINS).select(*groups, "value").collect():
         cuts[r["_set"]].setdefault(r["column"], []).append(r["value"])
-    ranked.unpersist()
     edges, prepared = {}, []
     for i in range(len(training)):
         edges[i] = []
@@ -138,7 +138,6 @@ def fit_scoring_models(training: list[DataFrame], features, plans: list[tuple[in
         prepared.append(rows.where(F.col("_set") == i).selectExpr(
             "_set", "_y", *prep_columns(features, medians[i], scales[i], levels)))
     forests = grow_forests(reduce(DataFrame.union, prepared), input_columns(features, levels), edges, plans)
-    rows.unpersist()
     return [ScoringModel(features, medians[s], scales[s], levels, forest, float(threshold))
             for (s, _), forest in zip(plans, forests)]
 
@@ -178,9 +177,6 @@ def score_folds(fitted, parts, label: str = "TARGET") -> list[dict]:
 
 def cross_validate(data: DataFrame, features, params: TreeParams, threshold: float = 0.5, label: str = "TARGET") -> list[dict]:
     """Fit on all folds but one, score the held-out fold; one metrics dict per fold."""
-    data = data.cache()
     parts = fold_parts(data)
     fitted = fit_scoring_models([train for train, _ in parts], features, [(f, params) for f in range(len(parts))], label, threshold)
-    out = score_folds(fitted, parts, label)
-    data.unpersist()
-    return out
+    return score_folds(fitted, parts, label)

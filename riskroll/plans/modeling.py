@@ -17,7 +17,7 @@ from riskroll.operators.conform import REQUEST_FIELDS
 from riskroll.operators.linear import LinearScorer, fit_modified_huber
 from riskroll.operators.models import ScoringModel
 from riskroll.plans.profiles import numeric_features
-from riskroll.session import fresh_path, path_exists, shared_dir
+from riskroll.session import fresh_path, path_exists, shared_dir, stored
 from riskroll.sources.tables import read_table
 
 DEFAULT_SEED = 42
@@ -34,7 +34,7 @@ def model_features(df: DataFrame) -> list[str]:
 
 
 def with_split(app: DataFrame, seed: int) -> DataFrame:
-    return sampling.split_train_test(app, KEY, seed)
+    return stored(sampling.split_train_test(app, KEY, seed), "split")
 
 
 # ---- single fits -------------------------------------------------------------
@@ -42,7 +42,7 @@ def with_split(app: DataFrame, seed: int) -> DataFrame:
 def train_boosted_trees(spark: SparkSession, root: str, seed: int = DEFAULT_SEED,
                         params: TreeParams | None = None) -> DataFrame:
     """Fit boosted trees on the training split; probabilities of the held-out fifth."""
-    app = with_split(applicants(spark, root), seed).cache()
+    app = with_split(applicants(spark, root), seed)
     params = params or TreeParams(seed=seed)
     m = models.fit_scoring_model(app.where(F.col("split") == "train"), model_features(app), params)
     test = app.where(F.col("split") == "test")
@@ -94,7 +94,7 @@ def model_roundtrip(spark: SparkSession, root: str, threshold: float = 0.5, out_
 # ---- cross-validation and tuning ---------------------------------------------------
 
 def _with_folds(app):
-    return sampling.stratified_folds(app, KEY, LABEL)
+    return stored(sampling.stratified_folds(app, KEY, LABEL), "folds")
 
 
 def _cv_rows(spark, per_fold):
@@ -150,7 +150,6 @@ def search(app: DataFrame, features, trials: int, seed: int) -> list[dict]:
     """Draw settings and find each one's gain loss over the folds of ``app``; all models grow in the same passes."""
     rng = random.Random(seed)
     draws = [draw_trial(rng) for _ in range(trials)]
-    app = app.cache()
     parts = models.fold_parts(app)
     settings = [TreeParams(**{k: v for k, v in d.items() if k != "threshold"}, seed=seed) for d in draws]
     plans = [(f, p) for p in settings for f in range(len(parts))]
@@ -159,7 +158,6 @@ def search(app: DataFrame, features, trials: int, seed: int) -> list[dict]:
     for i, d in enumerate(draws):
         of_trial = [replace(m, threshold=d["threshold"]) for m in fitted[i * len(parts):(i + 1) * len(parts)]]
         done.append(dict(d, trial=i + 1, loss=mean_gain_loss(models.score_folds(of_trial, parts, LABEL))))
-    app.unpersist()
     best = min(done, key=lambda d: (d["loss"], d["trial"]))
     return [dict(d, best=d is best) for d in done]
 
@@ -180,7 +178,7 @@ def hyperparameter_search(spark: SparkSession, root: str, trials: int = 5, seed:
 
 def evaluate_holdout(scored: DataFrame) -> dict:
     """Test metrics from (TARGET, probability, prediction)."""
-    s = scored.select(F.col(LABEL).alias("label"), F.col("probability").alias("score"), "prediction")
+    s = stored(scored.select(F.col(LABEL).alias("label"), F.col("probability").alias("score"), "prediction"), "scores")
     cm = metrics.confusion_counts(s).first()
     tn, fp, fn, tp = cm["tn"], cm["fp"], cm["fn"], cm["tp"]
     n, pos, neg = tn + fp + fn + tp, tp + fn, tn + fp
@@ -231,10 +229,10 @@ def fit_and_evaluate(app: DataFrame, features, kind: str = "boosted_trees", mode
                      params: TreeParams | None = None, seed: int = DEFAULT_SEED) -> dict:
     """Hold out a fifth, cross-validate on the rest (resampling inside each training fold), fit on the
     resampled training rows, evaluate the holdout: (model, metrics) for each way of resampling."""
-    split = sampling.split_train_test(app, KEY, seed).cache()
+    split = with_split(app, seed)
     train = split.where(F.col("split") == "train").drop("split")
     test = split.where(F.col("split") == "test").drop("split")
-    folds = sampling.stratified_folds(train, KEY, LABEL).cache()
+    folds = _with_folds(train)
     parts, training = {}, []
     for mode in modes:
         def resample(rows, mode=mode):
@@ -255,8 +253,6 @@ def fit_and_evaluate(app: DataFrame, features, kind: str = "boosted_trees", mode
         per = models.score_folds(of_folds, parts[mode], LABEL)
         means = {f"cv_{k}": sum(f[k] for f in per) / len(per) for k in ("label_auc", "accuracy", "gain")}
         out[mode] = (model, means | evaluate_holdout(model.transform(test)))
-    folds.unpersist()
-    split.unpersist()
     return out
 
 

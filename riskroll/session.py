@@ -42,6 +42,17 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """The rows written to a new table in the shared folder and read again.
+
+    What follows plans over a plain scan that reads only the columns it needs.  For wide tables this
+    saves far more planning time than it costs in writing.
+    """
+    path = fresh_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 _SHIPPED: set[str] = set()
 
 
