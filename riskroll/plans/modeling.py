@@ -17,6 +17,7 @@ from riskroll.operators.conform import REQUEST_FIELDS
 from riskroll.operators.linear import LinearScorer, fit_modified_huber
 from riskroll.operators.models import ScoringModel
 from riskroll.plans.profiles import numeric_features
+from riskroll.plans.serving import store_selection, template_record
 from riskroll.session import fresh_path, path_exists, shared_dir, stored
 from riskroll.sources.tables import read_table
 
@@ -165,7 +166,10 @@ def search(app: DataFrame, features, trials: int, seed: int) -> list[dict]:
 def hyperparameter_search(spark: SparkSession, root: str, trials: int = 5, seed: int = DEFAULT_SEED) -> DataFrame:
     """Random search over the tuning grid by cross-validated gain loss; all trials and the best."""
     app = _with_folds(applicants(spark, root))
-    done = search(app, model_features(app), trials, seed)
+    return _trial_rows(spark, search(app, model_features(app), trials, seed))
+
+
+def _trial_rows(spark: SparkSession, done: list[dict]) -> DataFrame:
     cols = ["trial", "n_estimators", "class_weight", "max_depth", "learning_rate", "subsample", "num_leaves",
             "reg_alpha", "reg_lambda", "threshold", "loss", "best"]
     return spark.createDataFrame(
@@ -225,34 +229,30 @@ def _fit_linear_models(training: list[DataFrame], features, threshold: float) ->
         return list(ex.map(one, training))
 
 
-def fit_and_evaluate(app: DataFrame, features, kind: str = "boosted_trees", modes=("undersample",), threshold: float = 0.5,
+def fit_and_evaluate(app: DataFrame, features, kinds=("boosted_trees",), modes=("undersample",), threshold: float = 0.5,
                      params: TreeParams | None = None, seed: int = DEFAULT_SEED) -> dict:
     """Hold out a fifth, cross-validate on the rest (resampling inside each training fold), fit on the
-    resampled training rows, evaluate the holdout: (model, metrics) for each way of resampling."""
+    resampled training rows, evaluate the holdout: (model, metrics) for each (kind of model, way of resampling)."""
     split = with_split(app, seed)
     train = split.where(F.col("split") == "train").drop("split")
     test = split.where(F.col("split") == "test").drop("split")
-    folds = _with_folds(train)
-    parts, training = {}, []
-    for mode in modes:
-        def resample(rows, mode=mode):
-            return RESAMPLING[mode](rows, features, seed)
-        parts[mode] = models.fold_parts(folds, resample=resample)
-        training += [rows for rows, _ in parts[mode]] + [resample(train)]
-    if kind == "boosted_trees":
-        plans = [(i, params or TreeParams(seed=seed)) for i in range(len(training))]
-        fitted = models.fit_scoring_models(training, features, plans, LABEL, threshold)
-    elif kind == "modified_huber":
-        fitted = _fit_linear_models(training, features, threshold)
-    else:
-        raise ValueError(f"unknown model {kind}")
+    parts = models.fold_parts(_with_folds(train))
+    training = [stored(RESAMPLING[mode](rows, features, seed), "resampled")
+                for mode in modes for rows in [*(rows for rows, _ in parts), train]]
     out = {}
-    for mode in modes:
-        *of_folds, model = fitted[:len(parts[mode]) + 1]
-        fitted = fitted[len(parts[mode]) + 1:]
-        per = models.score_folds(of_folds, parts[mode], LABEL)
-        means = {f"cv_{k}": sum(f[k] for f in per) / len(per) for k in ("label_auc", "accuracy", "gain")}
-        out[mode] = (model, means | evaluate_holdout(model.transform(test)))
+    for kind in kinds:
+        if kind == "boosted_trees":
+            plans = [(i, params or TreeParams(seed=seed)) for i in range(len(training))]
+            fitted = models.fit_scoring_models(training, features, plans, LABEL, threshold)
+        elif kind == "modified_huber":
+            fitted = _fit_linear_models(training, features, threshold)
+        else:
+            raise ValueError(f"unknown model {kind}")
+        for i, mode in enumerate(modes):
+            *of_folds, model = fitted[i * (len(parts) + 1):(i + 1) * (len(parts) + 1)]
+            per = models.score_folds(of_folds, parts, LABEL)
+            means = {f"cv_{k}": sum(f[k] for f in per) / len(per) for k in ("label_auc", "accuracy", "gain")}
+            out[kind, mode] = (model, means | evaluate_holdout(model.transform(test)))
     return out
 
 
@@ -262,10 +262,8 @@ COMPARED_MODELS = ("boosted_trees", "modified_huber")
 def compare_models(spark: SparkSession, root: str, threshold: float = 0.5, seed: int = DEFAULT_SEED) -> DataFrame:
     """Train-and-evaluate metrics of every model and way of resampling, one row per metric."""
     app = applicants(spark, root)
-    rows = []
-    for kind in COMPARED_MODELS:
-        for mode, (_, res) in fit_and_evaluate(app, model_features(app), kind, RESAMPLING, threshold, seed=seed).items():
-            rows += [(kind, mode, k, None if v is None else float(v)) for k, v in res.items()]
+    found = fit_and_evaluate(app, model_features(app), COMPARED_MODELS, RESAMPLING, threshold, seed=seed)
+    rows = [(kind, mode, k, None if v is None else float(v)) for (kind, mode), (_, res) in found.items() for k, v in res.items()]
     return spark.createDataFrame(rows, "model string, sampling string, metric string, value double")
 
 
@@ -273,7 +271,8 @@ def train_and_evaluate(spark: SparkSession, root: str, sampling_mode: str = "und
                        out_dir: str | None = None) -> DataFrame:
     """Holdout metrics of boosted trees with scaling (and undersampling) fitted on training rows only."""
     app = applicants(spark, root)
-    model, res = fit_and_evaluate(app, model_features(app), modes=(sampling_mode,), threshold=threshold)[sampling_mode]
+    found = fit_and_evaluate(app, model_features(app), modes=(sampling_mode,), threshold=threshold)
+    (model, res), = found.values()
     model.save(out_dir or fresh_path(spark, "trained-model"))
     return spark.createDataFrame(list(res.items()), "metric string, value double")
 
@@ -294,7 +293,6 @@ def request_model(spark: SparkSession, root: str, seed: int = DEFAULT_SEED) -> S
 def score_request_stream(spark: SparkSession, root: str, template_id: int | None = None,
                          out_dir: str | None = None) -> DataFrame:
     """Stream the request log through conforming, retry removal and scoring; the score table."""
-    from riskroll.plans.serving import template_record
     from riskroll.streaming.scoring import read_scores, run_request_stream
 
     model = request_model(spark, root)
@@ -330,23 +328,47 @@ def train_modified_huber(spark: SparkSession, root: str, seed: int = DEFAULT_SEE
 
 # ---- feature selection -----------------------------------------------------------
 
-def boruta_select(spark: SparkSession, root: str, seed: int = 1, max_rounds: int | None = None) -> DataFrame:
-    """Per applicant feature: shadow-test hits, rounds, decision and whether it is kept.
+def shadow_tests(app: DataFrame, features, seed: int = 1, max_rounds: int | None = None) -> list[dict]:
+    """Hits, rounds and decision of each feature in shadow tests on the rows of ``app``.
 
-    Missing cells are filled with the column median first (the trees need
-    complete rows); filling does not change which rows a split separates
-    apart from the filled ones, and shadows are permutations of the filled
-    columns.
+    Missing cells are filled with the column median first (the trees need complete rows); shadows are
+    permutations of the filled columns.
     """
-    app = applicants(spark, root)
-    feats = model_features(app)
-    med, _ = models.fit_prep(app, feats)
-    filled = app.selectExpr(KEY, LABEL, *models.prep_columns(feats, med, {}))
-    inputs = [f"_x{i}" for i in range(len(feats))]
-    rows = selection.boruta(filled, KEY, LABEL, inputs, seed=seed,
+    med, _ = models.fit_prep(app, features)
+    filled = app.selectExpr(KEY, LABEL, *models.prep_columns(features, med, {}))
+    rows = selection.boruta(filled, KEY, LABEL, models.input_columns(features), seed=seed,
                             max_rounds=max_rounds or selection.MAX_ROUNDS)
-    for r, name in zip(rows, feats):
-        r["feature"] = name
+    return [dict(r, feature=name) for r, name in zip(rows, features)]
+
+
+def boruta_select(spark: SparkSession, root: str, seed: int = 1, max_rounds: int | None = None) -> DataFrame:
+    """Per applicant feature: shadow-test hits, rounds, decision and whether it is kept."""
+    app = applicants(spark, root)
+    rows = shadow_tests(app, model_features(app), seed, max_rounds)
     return spark.createDataFrame(
         [(r["feature"], r["hits"], r["rounds"], r["decision"], r["kept"]) for r in rows],
         "feature string, hits int, rounds int, decision string, kept boolean")
+
+
+def select_tune_refit(spark: SparkSession, root: str, trials: int = 5, seed: int = DEFAULT_SEED,
+                      max_rounds: int | None = None, out_dir: str | None = None) -> DataFrame:
+    """Choose features, tune on them, fit the final model and save all of it; the trials and the features used.
+
+    Only the training split is learnt from.  Shadow tests on its undersampled rows choose the features; where
+    they confirm none, all stay.  Trials are compared by cross-validated gain, and the best settings are
+    fitted again on the undersampled rows.  ``out_dir`` (by default a new shared folder) gets the selected
+    tables of all applicants (``feat_select``, ``feat_select_x``, ``feat_select_y``) and the model (``model``).
+    """
+    app = applicants(spark, root)
+    train = with_split(app, seed).where(F.col("split") == "train").drop("split")
+    balanced = stored(sampling.undersample(train, KEY, LABEL, seed), "resampled")
+    tested = shadow_tests(balanced, model_features(app), seed, max_rounds)
+    chosen = [r["feature"] for r in tested if r["kept"]] or model_features(app)
+    out_dir = out_dir or fresh_path(spark, "tuned-model")
+    store_selection(app, chosen, out_dir)
+
+    done = search(_with_folds(train.select(KEY, LABEL, *chosen)), chosen, trials, seed)
+    best = next(d for d in done if d["best"])
+    settings = TreeParams(**{k: v for k, v in best.items() if k not in ("threshold", "trial", "loss", "best")}, seed=seed)
+    models.fit_scoring_model(balanced, chosen, settings, LABEL, best["threshold"]).save(f"{out_dir}/model")
+    return _trial_rows(spark, done).withColumn("features", F.array(*map(F.lit, chosen)))
