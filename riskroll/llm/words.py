@@ -83,6 +83,17 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     return hash_runs(total, starts, stops), bounds
 
 
+def windows(words: np.ndarray, bounds: np.ndarray, sizes: set[int]):
+    """All runs of each size that lie within one text: (size, where they start in the list of words, hashes)."""
+    left = np.repeat(bounds[1:], np.diff(bounds)) - np.arange(len(words))
+    h = np.zeros(len(words), np.uint64)
+    for k in range(min(max(sizes, default=0), len(words))):
+        h = h[:len(words) - k] * _BASE + words[k:]
+        if k + 1 in sizes:
+            at = np.flatnonzero(left[:len(h)] > k)
+            yield k + 1, at, mix(h[at])
+
+
 def shingles(data: np.ndarray, offsets: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all runs of `n` words of each text, with the bounds of each text's hashes.
 

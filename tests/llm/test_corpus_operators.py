@@ -57,7 +57,9 @@ def test_near_duplicates(spark, texts, monkeypatch, block):
     assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) == sorted(set(group))
 
 
-def test_benchmark_hits(spark, texts):
+@pytest.mark.parametrize("part", [decontamination.PART_BYTES, 1])  # 1: every item is a part of its own
+def test_benchmark_hits(spark, texts, monkeypatch, part):
+    monkeypatch.setattr(decontamination, "PART_BYTES", part)
     items = [(1, texts[0]), (2, " ".join(texts[31].split()[20:50])), (10, "one TWO"), (11, None), (12, "..."), (2, texts[3])]
     windows = {}
     for item, text in items:
@@ -79,6 +81,33 @@ def test_benchmark_hits(spark, texts):
     assert decontamination.drop_contaminated(docs, benchmark).columns == docs.columns
 
 
+@pytest.mark.parametrize("part", [decontamination.PART_BYTES, 1])
+def test_parts_of_a_benchmark_count_together(spark, monkeypatch, part):
+    monkeypatch.setattr(decontamination, "PART_BYTES", part)
+    a, b = ([f"{k}{i}" for i in range(15)] for k in "ab")
+    rest = [f"w{i}" for i in range(470)]
+    docs = documents(spark, [" ".join(a + rest + b), " ".join(a + rest), " ".join(a[:14] + b[:14])])
+    benchmark = spark.createDataFrame([(1, " ".join(a)), (2, " ".join(b)), (3, " ".join(a[2:] + b))], "item_id int, text string")
+    got = decontamination.benchmark_hits(docs, benchmark).orderBy("doc_id").collect()
+    assert [(r.n_words, r.n_hit, r["items"]) for r in got] == [(500, 30, ["1", "2", "3"]), (485, 15, ["1", "3"]), (28, 28, ["1", "2", "3"])]
+    assert [r.doc_id for r in decontamination.drop_contaminated(docs, benchmark).collect()] == [1]
+
+
+def test_long_matches_are_found_in_stretches(monkeypatch):
+    monkeypatch.setattr(decontamination, "STRETCH", 50)
+    text = " ".join(f"w{i}" for i in range(500))
+    _, found = decontamination._matches(decontamination._part([("a", text)], 13), np.frombuffer(text.encode(), np.uint8), np.array([0, len(text)]))
+    assert decontamination._summary([m for _, m in found]) == (500, ["a"], [{"start": 0, "end": len(text), "item": "a"}])
+
+
+def test_benchmark_memory_keeps_step_with_its_text():
+    rng = random.Random(5)
+    rows = [(str(i), " ".join(f"w{rng.randrange(10**5)}" for _ in range(100))) for i in range(2000)]
+    held = decontamination._part(rows, 13)
+    size = len(held.text) + sum(x.nbytes for x in (held.hashes, held.starts, held.lengths, held.holders))
+    assert size < 8 * sum(len(text) for _, text in rows)
+
+
 def test_toxicity_on_unseen_texts(spark):
     rng = random.Random(1)  # "grumbo" and its forms stand for insults
     rows = [(" ".join([*(f"w{rng.randrange(300)}" for _ in range(40)), *(["grumbo" + rng.choice("aeiou")] if i % 4 == 0 else [])]), int(i % 4 == 0))
