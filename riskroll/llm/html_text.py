@@ -3,6 +3,7 @@
 The first pass decides blocks by where they stand (menus, adverts, forms and the like by their tags and
 names), by length, by the share of stop words and by the share of text inside links.  Short blocks stay
 open; in the second pass they take the label of the nearest decided block of the same part of the page.
+An article inside a wrapper named like an advert or a menu counts if the page has no other text as long.
 """
 
 from __future__ import annotations
@@ -26,36 +27,49 @@ STOP_WORDS = frozenset(
     "al como con del el ella es los las lo más no para por se su una y".split())
 
 _UNSEEN = {"script", "style", "template", "noscript", "head", "title", "svg", "iframe", "object", "select", "textarea", "button"}
+#: All that a head can hold; anything else ends one that is still open.
+_IN_HEAD = {"base", "link", "meta", "noscript", "script", "style", "template", "title"}
 _ASIDE = {"nav", "header", "footer", "aside", "form", "menu", "dialog"}
 _BLOCK = {"address", "article", "aside", "blockquote", "body", "caption", "center", "dd", "details", "dialog", "div", "dl", "dt",
           "fieldset", "figcaption", "figure", "footer", "form", "h1", "h2", "h3", "h4", "h5", "h6", "header", "hr", "html", "legend",
           "li", "main", "menu", "nav", "ol", "p", "pre", "section", "summary", "table", "tbody", "td", "tfoot", "th", "thead", "tr", "ul"}
 _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
-#: Words in class, id or role that mark what isn't the article.
-_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ad|ads|advert|adverts|advertisement|banner|breadcrumb|breadcrumbs|comment|comments|cookie|cookies|consent|disclaimer|"
-    r"footer|masthead|menu|modal|nav|navbar|navigation|newsletter|notice|popup|promo|related|share|sharing|sidebar|social|sponsor|"
-    r"sponsored|subscribe|toolbar|widget|contentinfo|complementary|alert)(?:$|[\s_-])", re.IGNORECASE)
+_NAME = (r"(?:ad|ads|advert|adverts|advertisement|banner|breadcrumb|breadcrumbs|comment|comments|cookie|cookies|consent|disclaimer|"
+         r"footer|masthead|menu|modal|nav|navbar|navigation|newsletter|notice|popup|promo|related|share|sharing|sidebar|social|sponsor|"
+         r"sponsored|subscribe|toolbar|widget|contentinfo|complementary|alert)")
+_ROLE = r"(?:area|articles|bar|block|body|bottom|box|buttons|form|item|items|links|list|main|posts|primary|secondary|section|signup|site|slot|text|top|unit|widgets)"
+#: Names in class, id or role that mark what isn't the article: "sidebar" or "site-footer", but not "has-sidebar".
+_NAMES = re.compile(rf"(?<!\S)(?:{_ROLE}[_-]+)*{_NAME}(?:[_-]+(?:{_NAME}|{_ROLE}|[0-9]+))*(?!\S)", re.IGNORECASE)
+#: Why a block stands aside: an element around it that can also wrap a whole page, or one that can't.
+_WRAPPED, _APART = 1, 2
 
 
 class _Blocks(HTMLParser):
-    """Cuts a page into blocks: text, characters inside links, whether it stands aside, and its article."""
+    """Cuts a page into blocks: text, characters inside links, whether and why it stands aside, and its article."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.blocks: list[tuple[str, int, bool, int]] = []
-        self.open: list[tuple[str, bool, bool, int]] = []  # tag, unseen, aside, article
+        self.blocks: list[tuple[str, int, int, int]] = []
+        self.open: list[tuple[str, bool, int, int]] = []  # tag, unseen, aside, article
         self.text: list[str] = []
         self.linked = self.links = self.articles = 0
+        self.mains: set[int] = set()
+        self.wrapped: dict[int, int] = {}  # articles inside wrappers that stand aside, and the one around each
 
     def end_block(self) -> None:
         text = " ".join("".join(self.text).split())
         if text:
-            _, _, aside, article = self.open[-1] if self.open else ("", False, False, 0)
+            _, _, aside, article = self.open[-1] if self.open else ("", False, 0, 0)
             self.blocks.append((text, self.linked, aside, article))
         self.text, self.linked = [], 0
 
+    def end_head(self) -> None:
+        if self.open and self.open[-1][0] == "head":
+            self.open.pop()
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag not in _IN_HEAD:
+            self.end_head()
         if tag in _BLOCK:
             self.end_block()
             if tag == "p" or tag == "li":  # these end an open one of their kind
@@ -64,15 +78,21 @@ class _Blocks(HTMLParser):
             self.text.append(" ")
         if tag in _VOID:
             return
-        _, unseen, aside, article = self.open[-1] if self.open else ("", False, False, 0)
+        _, unseen, aside, article = self.open[-1] if self.open else ("", False, 0, 0)
         named = tag not in ("html", "body", "main", "article") and any(
             k in ("class", "id", "role") and v and _NAMES.search(v) for k, v in attrs)
         hidden = any(k == "hidden" or k == "aria-hidden" and v == "true" for k, v in attrs)
-        if tag in ("article", "main") and not aside:
+        if tag in ("article", "main") and (not aside or aside == _WRAPPED and (not article or article in self.mains)):
             self.articles += 1
-            article = article or self.articles
+            if aside and tag == "article":
+                self.wrapped[self.articles], article = article, self.articles
+            article, aside = article or self.articles, 0
+            if tag == "main":
+                self.mains.add(article)
         inside_header = tag == "header" and article  # an article's own headline
-        self.open.append((tag, unseen or tag in _UNSEEN or hidden, aside or named or tag in _ASIDE and not inside_header, article))
+        apart = tag in _ASIDE and tag != "form" and not inside_header
+        aside = max(aside, _APART if apart else _WRAPPED if named or tag == "form" else 0)
+        self.open.append((tag, unseen or tag in _UNSEEN or hidden, aside, article))
         self.links += tag == "a"
 
     def close_tag(self, tag: str, walls: set[str]) -> None:
@@ -91,6 +111,8 @@ class _Blocks(HTMLParser):
         self.close_tag(tag, set() if tag in _BLOCK or tag in _UNSEEN else _BLOCK)
 
     def handle_data(self, data: str) -> None:
+        if data.strip():
+            self.end_head()
         if not (self.open and self.open[-1][1]):
             self.text.append(data)
             if self.links:
@@ -105,9 +127,23 @@ def main_text(html: str | None) -> str:
     parser.feed(html)
     parser.close()
     parser.end_block()
-    blocks, labels = parser.blocks, []
+    wrapped = parser.wrapped
+    text = _chosen([(t, n, _WRAPPED, wrapped[part]) if part in wrapped else (t, n, aside, part) for t, n, aside, part in parser.blocks],
+                   parser.articles > len(wrapped))
+    if wrapped and (not text or parser.articles == len(wrapped)):
+        inside: dict[int, list[tuple[str, int, int, int]]] = {part: [] for part in wrapped}
+        for block in parser.blocks:
+            if block[3] in inside:
+                inside[block[3]].append(block)
+        text = max(text, *(_chosen(blocks, True) for blocks in inside.values()), key=len)
+    return text
+
+
+def _chosen(blocks: list[tuple[str, int, int, int]], articles: bool) -> str:
+    """The blocks that are article text; if the page has `articles`, only blocks inside one can be."""
+    labels: list[bool | None] = []
     for text, linked, aside, article in blocks:
-        if aside or parser.articles and not article or linked > MOST_LINKED * len(text):
+        if aside or articles and not article or linked > MOST_LINKED * len(text):
             labels.append(False)
         elif len(text) < SHORT:
             labels.append(None)
@@ -117,7 +153,7 @@ def main_text(html: str | None) -> str:
     return "\n".join(b[0] for b, keep in zip(blocks, _inherit(blocks, labels), strict=True) if keep)
 
 
-def _inherit(blocks: list[tuple[str, int, bool, int]], labels: list[bool | None]) -> list[bool]:
+def _inherit(blocks: list[tuple[str, int, int, int]], labels: list[bool | None]) -> list[bool]:
     """Give open blocks the label of the nearest decided block of their part; the following one wins a tie."""
     def decided(order: range) -> list[tuple[int, bool] | None]:
         last: dict[int, tuple[int, bool]] = {}

@@ -167,6 +167,18 @@ def test_main_text_of_pages():
     assert [html_text.main_text(x) for x in (None, "", "<p", "<article>")] == [""] * 4
 
 
+@pytest.mark.parametrize("page", [
+    '<body><div class="site-content has-sidebar"><article>{}</article></div>', '<body><div class="no-sidebar with-comments">{}</div>',
+    '<body><div id="widget"><article>{}</article></div><div>All rights of this site are with the owners of it, as told in the terms.</div>',
+    '<body><form id="page"><main>{}</main></form>', '<body><main><div class="widget"><article>{}</article></div></main>',
+    "<html><head><title>t</title><body>{}", "<head><meta charset=utf-8><title>t</title>{}",
+    '<body>{}<div class="related"><article><p>The other story of the town, which is told in the next book, is here.</article></div>',
+    '<body><main>{}<div class="comment-list"><article><p>I read it to the end and it was as good as the one that was before it.</article></div></main>'])
+def test_wrappers_and_open_heads_do_not_hide_the_article(page):
+    body = "The story of the town is told in this book, and it was read by all who live in it. " * 2
+    assert html_text.main_text(page.format(f"<p>{body}</p>")) == body.strip()
+
+
 def test_vector_search_matches_brute_force(spark):
     rng = np.random.default_rng(0)
     matrix = np.round(rng.normal(size=(300, 8)), 1)  # many ties
