@@ -137,6 +137,17 @@ def test_personal_data_and_learnt_labels(spark):
     assert clean[30] == 'x token = "[ID]" y' and clean[32] == "é😀 [EMAIL] [EMAIL][EMAIL]" and clean[36] is None and clean[31] == texts[31]
 
 
+def test_known_formats_teach_patterns_for_others(spark):
+    """All numbers and addresses here are made up for the test."""
+    texts = [f"Ask us, tel: +44 171 5550{i:03d} or mail: name{i}@example.org now" for i in range(30)]
+    texts += [f"In row {i} of page {i} we sold {1234567 + i} of them" for i in range(30)]
+    texts += ["Ask us, tel: 0171-5551234 today", "Write to mail: name.at.example today", "we sold 7654321 of them"]
+    docs = documents(spark, texts)
+    got = [r.text for r in personal_data.redact_documents(docs).orderBy("doc_id").collect()]
+    assert got[0] == "Ask us, tel: [PHONE] or mail: [EMAIL] now"
+    assert got[30:] == [*texts[30:60], "Ask us, tel: [ID] today", "Write to mail: [ID] today", texts[62]]
+
+
 def test_source_mix_meets_targets(spark):
     rng = random.Random(2)
     texts = ["w " * rng.choice((1, 5, 50, 400)) for _ in range(900)] + [None, ""]
