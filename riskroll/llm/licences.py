@@ -7,6 +7,8 @@ A run that a rule has taken is not matched again, so rules for longer notices st
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -79,6 +81,11 @@ def normalised_sentences(text: Column, sentences: dict[str, str] = SENTENCES) ->
     return F.transform(cut, lambda s: F.trim(F.regexp_replace(s, r"(?:[^\p{L}\p{N}.]|(?<![0-9])\.|\.(?![0-9]))+", " ")))
 
 
+def _telling_words(sentences: dict[str, str]) -> str:
+    """A pattern that every text with a known sentence matches: the longest word of each."""
+    return "|".join(sorted({max(re.findall(r"[^\W\d_]+", s) or [""], key=len) for s in sentences}))
+
+
 def scan_licences(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                   sentences: dict[str, str] = SENTENCES, rules: tuple[tuple[str, tuple[str, ...]], ...] = RULES) -> DataFrame:
     """Return `id_col`, `sentence_ids` (known sentences in order), `licences` and `unmatched` for every row.
@@ -89,7 +96,7 @@ def scan_licences(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     """
     names = F.create_map(*(F.lit(x) for pair in sentences.items() for x in pair))
     text = F.coalesce(docs[text_col].cast("string"), F.lit(""))
-    found = F.when(F.lower(text).rlike("licen[sc]e|permission|redistribution|free software"), F.transform(
+    found = F.when(F.lower(text).rlike(_telling_words(sentences)), F.transform(
         F.filter(normalised_sentences(text, sentences), lambda s: s.isin(*sentences)), lambda s: F.element_at(names, s)))
     out = docs.select(docs[id_col].alias("id"), F.coalesce(found, F.array().cast("array<string>")).alias("sentence_ids"))
     # The sequence as text: " a  b ", so that a rule matches whole identifiers and its run can be cut out.

@@ -211,6 +211,12 @@ def test_licences(spark):
     assert got[0].sentence_ids == ["apache-2.0", "apache-use", "apache-copy"] and got[5].unmatched == ["apache-copy"]
 
 
+def test_own_licence_sentences(spark):
+    docs = documents(spark, ["Dedicated to the public domain.", "Not so."])
+    got = licences.scan_licences(docs, sentences={"dedicated to the public domain": "pd"}, rules=(("PD", ("pd",)),)).orderBy("doc_id").collect()
+    assert [r.licences for r in got] == [["PD"], []]
+
+
 def test_captures_are_judged_as_of_their_day(spark):
     entries = spark.createDataFrame(
         [("x.org", "block", date(2024, 1, 10)), ("x.org", "allow", date(2024, 6, 1)), ("ok.x.org", "allow", date(2024, 2, 1)), (None, "block", date(2024, 1, 1))],
