@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskroll.llm import decontamination, html_text, licences, mixing, near_duplicates, personal_data, toxicity, vector_search
+from riskroll.llm import decontamination, html_text, licences, mixing, near_duplicates, personal_data, secret_scan, toxicity, vector_search
 
 
 def _read(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -71,3 +71,16 @@ def page_texts(spark: SparkSession, root: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
     """Find the 20 best matches of every twentieth vector among all others."""
     return vector_search.top_k(_read(spark, root, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def secret_spans(spark: SparkSession, root: str) -> DataFrame:
+    """List the places of secrets in every document, with a digest of those in known formats."""
+    found = secret_scan.find_secrets(_read(spark, root, "documents"))
+
+    def listed(spans):
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    known = F.filter("spans", lambda s: s["kind"] != secret_scan.RANDOM)
+    return found.select(
+        "doc_id", *(F.size(F.filter("spans", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in secret_scan.KINDS),
+        F.sha2(listed(known), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
