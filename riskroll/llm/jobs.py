@@ -82,5 +82,5 @@ def secret_spans(spark: SparkSession, root: str) -> DataFrame:
 
     known = F.filter("spans", lambda s: s["kind"] != secret_scan.RANDOM)
     return found.select(
-        "doc_id", *(F.size(F.filter("spans", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in secret_scan.KINDS),
+        "doc_id", *(personal_data.count_kind(F.col("spans"), k).alias(f"n_{k}") for k in secret_scan.KINDS),
         F.sha2(listed(known), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))

@@ -3,9 +3,10 @@
 import random
 import re
 from collections import Counter
+from hashlib import sha256
 from math import log2
 
-from riskroll.llm import secret_scan
+from riskroll.llm import jobs, secret_scan
 from riskroll.llm.secret_scan import CLASSES, SWITCHES, WINDOW
 
 KNOWN = {
@@ -64,3 +65,15 @@ def test_random_strings_and_allow_list(spark):
 
 def test_empty_table(spark):
     assert secret_scan.find_secrets(spark.createDataFrame([], "doc_id long, text string")).collect() == []
+
+
+def test_digests_of_all_documents(spark, root):
+    texts = {r.doc_id: r.text for r in spark.read.parquet(f"{root}/documents.parquet").collect()}
+    rows = jobs.secret_spans(spark, root).collect()
+    assert len(rows) == len(texts)
+    for r in rows:
+        spans = known_spans(texts[r.doc_id] or "")
+        assert (r.n_assign, r.n_access, r.n_hex) == tuple(sum(s[1] == k for s in spans) for k in range(3))
+        listed = ",".join(f"{list(KNOWN)[k]}:{a}:{b}" for a, k, b in spans)
+        assert r.base_sha256 == sha256(listed.encode()).hexdigest()
+        assert [s for s in r.spans.split(",") if s and not s.startswith("random")] == [s for s in listed.split(",") if s]
