@@ -3,7 +3,8 @@
 Besides a weight for each term, the model has a short vector for each term; the products of two terms'
 vectors score the pair, so that an insult next to a group's name can weigh more than both alone.
 Terms are words and their beginnings (inflected and compound forms share these), hashed into a fixed
-number of bins.  Only bins whose frequency differs between the labels enter the model.
+number of bins.  A term enters the model if its frequency differs between the labels, alone or next to another
+term: a group's name that clean texts use as well tells nothing until an insult stands beside it.
 """
 
 from __future__ import annotations
@@ -17,13 +18,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskroll.llm import words
-from riskroll.session import cut_lineage
+from riskroll.session import cut_lineage, ship_package
 
 BITS = 22
 BEGINNINGS = (4, 5, 6)  # bytes
 MAX_TRAINING_ROWS = 20_000
 LEAST_ASSOCIATION = 20.0  # chi-square of one degree of freedom; by chance about 1 bin in 100,000
 LEAST_ROWS = 3
+FREQUENT = 0.02  # share of texts; such words are tried in pairs with each other and with telling words
+LEAST_PAIR_ASSOCIATION = 40.0  # as above, for each word given the other; pairs are far more than words
 FACTORS = 4
 
 
@@ -59,18 +62,19 @@ def _terms(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return np.concatenate(rows), np.concatenate(bins).astype(np.int64)
 
 
-def _unique_terms(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Text number and bin of every term, each once a text."""
-    rows, bins = _terms(data, offsets)
-    both = np.unique((rows << BITS) | bins)
-    return both >> BITS, both & ((1 << BITS) - 1)
+_WORD = 1 << BITS  # marks the bins of whole words
 
 
 def _labelled_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The terms of every text, each once; those that are whole words have a mark."""
     for batch in batches:
         for first, data, offsets in words.blocks(batch.column(2)):
             n = len(offsets) - 1
-            rows, bins = _unique_terms(data, offsets)
+            starts, stops, bounds, total = words.cut_words(data, offsets)
+            whole = np.unique(np.repeat(np.arange(n), np.diff(bounds)) << BITS | (words.hash_runs(total, starts, stops) >> np.uint64(64 - BITS)).astype(np.int64))
+            rows, bins = _terms(data, offsets)
+            both = np.unique(rows << BITS | bins)
+            rows, bins = both >> BITS, both & (_WORD - 1) | np.isin(both, whole, assume_unique=True) * _WORD
             ends = np.concatenate([[0], np.cumsum(np.bincount(rows, minlength=n))])
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).slice(first, n), batch.column(1).slice(first, n),
@@ -78,16 +82,60 @@ def _labelled_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
                 names=["id", "label", "terms"])
 
 
+def _association(hits: np.ndarray, seen: np.ndarray, share: np.ndarray) -> np.ndarray:
+    """Twice the log-likelihood ratio of `hits` toxic texts among `seen`, where `share` of all such texts are toxic."""
+    def part(count: np.ndarray, expected: np.ndarray) -> np.ndarray:
+        return np.where(count > 0, count * np.log(np.maximum(count, 1) / np.maximum(expected, 1e-9)), 0)
+
+    return 2 * (part(hits, seen * share) + part(seen - hits, seen * (1 - share)))
+
+
+def telling_pairs(text: np.ndarray, word: np.ndarray, label: np.ndarray, frequent: np.ndarray, size: int, block: int = 1024) -> np.ndarray:
+    """Which of `size` words tell together with another one, each of the two adding to what the other tells.
+
+    text and word: one entry for each word in a text; `frequent`: the words of which one must be in a pair.
+    Texts and partners are taken in blocks, so memory grows with the number of frequent words only.
+    """
+    found = np.zeros(size, bool)
+    seen, hits = np.bincount(word, minlength=size).astype(float), np.bincount(word, label[text], size)
+    share = hits / np.maximum(seen, 1)
+    column = np.full(size, -1)
+    column[frequent] = np.arange(len(frequent))
+    order = np.argsort(text, kind="stable")
+    text, word = text[order], word[order]
+    cuts = np.searchsorted(text, np.arange(0, len(label) + block, block))
+    for low in range(0, size, block):
+        both = np.zeros((2, len(frequent), min(block, size - low)))
+        for k, (a, b) in enumerate(zip(cuts, cuts[1:])):
+            left, right = np.zeros((block, both.shape[1]), np.float32), np.zeros((block, both.shape[2]), np.float32)
+            t, w = text[a:b] - k * block, word[a:b]
+            known, near = column[w] >= 0, (w >= low) & (w < low + block)
+            left[t[known], column[w[known]]] = 1
+            right[t[near], w[near] - low] = 1
+            toxic = np.flatnonzero(label[k * block:(k + 1) * block])
+            both[0] += left.T @ right
+            both[1] += left[toxic].T @ right[toxic]
+        partners = np.arange(low, low + both.shape[2])
+        least = np.minimum(_association(both[1], both[0], share[frequent][:, None]), _association(both[1], both[0], share[partners][None, :]))
+        pairs = (least >= LEAST_PAIR_ASSOCIATION) & (frequent[:, None] != partners[None, :]) & (both[0] >= LEAST_ROWS)
+        found[frequent[pairs.any(axis=1)]] = True
+        found[partners[pairs.any(axis=0)]] = True
+    return found
+
+
 def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic",
         max_rows: int = MAX_TRAINING_ROWS, epochs: int = 300, seed: int = 5) -> FactorizationMachine:
     """Learn from the labelled texts.
 
     At most `max_rows` labelled rows are used, those with the smallest hashes of their ids, so that the
     training set has a fixed bound; the same rows are taken in every run.  Rows with a null id, label or
-    text are left out.  Without any label of one class every text gets the share of label 1 as its score.
+    text are left out; of several labels for one id, 1 counts.  Without any label of one class every text gets the
+    share of label 1 as its score.
     """
+    spark = docs.sparkSession
+    ship_package(spark)
     chosen = (labels.select(labels[id_col].cast("long").alias("id"), labels[label_col].cast("int").alias("label"))
-              .where("id is not null and label in (0, 1)").dropDuplicates(["id"]).orderBy(F.xxhash64("id"), "id").limit(max_rows))
+              .where("id is not null and label in (0, 1)").groupBy("id").agg(F.max("label").alias("label")).orderBy(F.xxhash64("id"), "id").limit(max_rows))
     texts = docs.select(docs[id_col].cast("long").alias("id"), docs[text_col].cast("string").alias("text")).where("text is not null")
     rows = cut_lineage(texts.join(F.broadcast(chosen), "id").select("id", "label", "text")
                        .mapInArrow(_labelled_terms, "id long, label int, terms array<int>"))
@@ -96,20 +144,39 @@ def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: st
     a, seen = F.col("a"), F.col("seen")
     expected = seen * positive / max(n, 1)
     spread = expected * (1 - positive / max(n, 1)) * (1 - seen / max(n, 1)) + 1e-9
-    exploded = rows.select("id", "label", F.explode("terms").alias("term"))
-    telling = (exploded.groupBy("term").agg(F.sum("label").cast("double").alias("a"), F.count("*").cast("double").alias("seen"))
-               .where((seen >= LEAST_ROWS) & ((a - expected) ** 2 / spread >= LEAST_ASSOCIATION)).select("term"))
-    known = (exploded.join(F.broadcast(telling), "term")  # at most 2**BITS short rows
-             .groupBy("id").agg(F.max("label").alias("label"), F.array_sort(F.collect_list("term")).alias("terms"))
-             .orderBy("id").toPandas())  # at most max_rows
-    if not len(known) or positive in (0, n):
+    telling = (seen >= LEAST_ROWS) & ((a - expected) ** 2 / spread >= LEAST_ASSOCIATION)
+    term = F.col("marked").bitwiseAND(_WORD - 1).alias("term")
+    tried = (rows.select("label", F.explode("terms").alias("marked")).groupBy(term)
+             .agg(F.sum("label").cast("double").alias("a"), F.count("*").cast("double").alias("seen"), F.count_if(F.col("marked") >= _WORD).alias("whole"))
+             .select("term", telling.alias("telling"), (F.col("whole") >= max(FREQUENT * n, LEAST_ROWS)).alias("frequent"))
+             .where("telling or frequent").orderBy("term").toArrow())  # at most 2**BITS short rows
+    listed = tried["term"].to_numpy()
+    if not len(listed) or positive in (0, n):
+        return FactorizationMachine(np.zeros(0, np.int64), np.zeros(0), np.zeros((0, FACTORS)), float(np.log(share / (1 - share))))
+    shared = spark.sparkContext.broadcast(listed)
+
+    def keep_listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        listed = np.zeros(_WORD, bool)
+        listed[shared.value] = True
+        for batch in batches:
+            terms = batch.column(2)
+            flat, row = terms.flatten().to_numpy(), np.repeat(np.arange(len(terms)), terms.value_lengths().to_numpy(zero_copy_only=False))
+            kept = listed[flat & (_WORD - 1)]
+            ends = np.concatenate([[0], np.cumsum(np.bincount(row[kept], minlength=len(terms)))])
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat[kept]))],
+                                             names=["id", "label", "terms"])
+
+    known = rows.mapInArrow(keep_listed, rows.schema).orderBy("id", "label", "terms").toArrow()  # at most max_rows
+    label, marked = known["label"].to_numpy().astype(float), known["terms"].combine_chunks().flatten().to_numpy()
+    text = np.repeat(np.arange(len(label)), known["terms"].combine_chunks().value_lengths().to_numpy(zero_copy_only=False))
+    terms = np.searchsorted(listed, marked & (_WORD - 1))
+    chosen_terms = tried["telling"].to_numpy(zero_copy_only=False)
+    whole = marked >= _WORD
+    chosen_terms = chosen_terms | telling_pairs(text[whole], terms[whole], label, np.flatnonzero(tried["frequent"].to_numpy(zero_copy_only=False)), len(listed))
+    if not chosen_terms.any():
         return FactorizationMachine(np.zeros(0, np.int64), np.zeros(0), np.zeros((0, FACTORS)), float(np.log(share / (1 - share))))
-    bins, terms = np.unique(np.concatenate(known.terms.to_numpy()).astype(np.int64), return_inverse=True)
-    text = np.repeat(np.arange(len(known)), known.terms.map(len))
-    label = np.zeros(n)
-    label[:len(known)] = known.label
-    label[len(known):len(known) + positive - int(known.label.sum())] = 1  # texts without any telling term
-    return _descend(bins, text, terms, label, epochs, seed)
+    used = chosen_terms[terms]
+    return _descend(listed[chosen_terms].astype(np.int64), text[used], (np.cumsum(chosen_terms) - 1)[terms[used]], label, epochs, seed)
 
 
 def _descend(bins: np.ndarray, text: np.ndarray, terms: np.ndarray, label: np.ndarray, epochs: int, seed: int,
@@ -157,6 +224,7 @@ def score(docs: DataFrame, model: FactorizationMachine, id_col: str = "doc_id",
 
     Null texts, empty texts and texts without any known term get the score of the intercept.
     """
+    ship_package(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -170,6 +238,7 @@ def score(docs: DataFrame, model: FactorizationMachine, id_col: str = "doc_id",
 
 def drop_toxic(docs: DataFrame, model: FactorizationMachine, text_col: str = "text", limit: float = 0.5) -> DataFrame:
     """Return the rows of `docs` whose score is below `limit`, all columns as they are, without a shuffle."""
+    ship_package(docs.sparkSession)
     shared, place = docs.sparkSession.sparkContext.broadcast(model), docs.columns.index(text_col)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
