@@ -3,17 +3,16 @@
 ``F.median`` and ``F.percentile`` keep every distinct value of a group in one
 in-memory buffer, which breaks when one key (a loan, a column) holds a large
 share of all rows.  Here a group's values are first reduced to value counts
-(a partial, map-side combined aggregate), then cut into ordered value
-buckets, one for every ``PER_BUCKET`` distinct values, so a hot group is
-spread over many tasks.  Buckets are evenly spaced between the group's
-extremes: whole numbers (hashes, keys) as they are, other numbers on a
-signed logarithmic scale.  The scale only picks the bucket; values are
-ordered by themselves.  Bucket totals give per-bucket offsets (a window over
-the group's buckets), each bucket ranks
-its own values, and offset plus local rank is the exact 1-based position of
-every distinct value.  Bucket numbers are a pure function of the data, so
-every branch of the plan (and every recomputation after a lost executor)
-agrees on them.  Quantiles are then a filter plus a decomposable aggregate.
+(a partial, map-side combined aggregate), then dealt to buckets by their
+leading digits, as in radix selection: ``_digits`` maps a value to a whole
+number that never falls as the value rises, and every power of two is split
+into over 11,000 buckets.  A hot group is thereby spread over many tasks, and
+since the bucket depends on the value alone, rows needn't meet the extremes or
+the size of their group first.  Bucket totals give per-bucket offsets (a window
+over the group's buckets), each bucket ranks its own values, and offset plus
+local rank is the exact 1-based position of every distinct value.  Every branch
+of the plan (and every recomputation after a lost executor) agrees on the
+buckets.  Quantiles are then a filter plus a decomposable aggregate.
 
 Input is always a *long* table: group columns, ``column`` (the name of the
 measured column) and ``value`` (double, only the values to be ranked).
@@ -23,7 +22,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType
 from pyspark.sql.window import Window
 
 from riskroll.functions.expressions import finite_sql, present_sql, quote, sql_string
@@ -46,8 +44,17 @@ def to_long(df: DataFrame, keys, cols, *, finite_only: bool = True) -> DataFrame
     )
 
 
-# Distinct values aimed at per bucket.
-PER_BUCKET = 20_000
+# Buckets in each e-fold of a value's size.
+PER_EFOLD = 1 << 14
+
+
+def _digits(value: F.Column) -> F.Column:
+    """A whole number that orders as ``value`` does, though near values may share it.
+
+    Logarithms spread values of any size evenly; 2**40 makes values down to 1e-12 count as large.
+    """
+    size = F.least(F.log1p(F.abs(value) * F.lit(2.0 ** 40)), F.lit(750.0))  # 750: beyond the largest double
+    return F.floor(F.signum(value) * size * PER_EFOLD).cast("long")
 
 
 def _bucketed(df: DataFrame, groups, order_col: str, weight: str, descending: bool = False) -> DataFrame:
@@ -59,17 +66,8 @@ def _bucketed(df: DataFrame, groups, order_col: str, weight: str, descending: bo
     """
     g = list(groups) or ["_g0"]
     src = df if groups else df.withColumn("_g0", F.lit(0))
-    value = F.col(order_col).cast("double")
-    if isinstance(df.schema[order_col].dataType, (DoubleType, FloatType)):
-        value = F.signum(value) * F.least(F.log1p(F.abs(value)), F.lit(710.0))  # 710: beyond the largest double
-    key = -value if descending else value
-    src = src.withColumn("_k", key)
-    gs = src.groupBy(*g).agg(F.min("_k").alias("_lo"), F.max("_k").alias("_hi"), F.count(F.lit(1)).alias("_d"))
-    nb = F.greatest(F.lit(1), F.ceil(F.col("_d") / F.lit(PER_BUCKET)))
-    b = F.when(F.col("_hi") > F.col("_lo"),
-               F.least(nb - 1, F.floor((F.col("_k") - F.col("_lo")) / (F.col("_hi") - F.col("_lo")) * nb))
-               ).otherwise(F.lit(0)).cast("long")
-    with_b = src.join(gs, g).withColumn("_b", b).drop("_lo", "_hi", "_d")
+    bucket = _digits(F.col(order_col).cast("double"))
+    with_b = src.withColumn("_b", -bucket if descending else bucket)
     per_b = with_b.groupBy(*g, "_b").agg(F.sum(weight).alias("_bc"))
     wg = Window.partitionBy(*g)
     offs = per_b.select(
@@ -80,7 +78,7 @@ def _bucketed(df: DataFrame, groups, order_col: str, weight: str, descending: bo
     order = [F.col(order_col).desc() if descending else F.col(order_col).asc()] + ([F.col("_tie").asc()] if "_tie" in df.columns else [])
     local = with_b.withColumn("_cum", F.sum(weight).over(
         Window.partitionBy(*g, "_b").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)))
-    out = local.join(offs, [*g, "_b"]).drop("_b", "_k")
+    out = local.join(offs, [*g, "_b"]).drop("_b")
     return out.drop("_g0") if not groups else out
 
 

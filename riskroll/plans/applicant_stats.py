@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from riskroll.operators import profile, stats
 from riskroll.plans.profiles import numeric_features
+from riskroll.session import stored
 from riskroll.sources.tables import read_table
 
 COLLINEAR_R = 0.85
@@ -36,7 +37,7 @@ def contingency_tables(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _chi_pairs(spark, df, cols):
-    tests = stats.chi_square(stats.contingency_counts(df, cols))
+    tests = stats.chi_square(stats.filled_cells(df, cols))
     return _pairs_frame(spark, cols).join(tests, ["col_a", "col_b"], "left").select(
         "col_a", "col_b",
         F.coalesce("cells", F.lit(0)).cast("long").alias("cells"),
@@ -53,9 +54,9 @@ def chi_square_pairs(spark: SparkSession, root: str) -> DataFrame:
 
 
 def kept_rows(app: DataFrame) -> DataFrame:
-    """Applicants with under 30% missing cells among the columns under half missing."""
+    """Applicants with under 30% missing cells among the columns under half missing, stored, and these columns."""
     dense = profile.dense_columns(app)
-    return app.where(profile.missing_in_row(app, dense) / F.lit(len(dense)) < F.lit(0.3)), dense
+    return stored(app.where(profile.missing_in_row(app, dense) / F.lit(len(dense)) < F.lit(0.3)), "kept-rows"), dense
 
 
 def _decisions(spark, cols, missing, marked):
@@ -81,7 +82,7 @@ def prune_dependent(spark: SparkSession, root: str) -> DataFrame:
     rows, dense = kept_rows(app)
     cand = [c for c in profile.columns_by_role(app, "categorical") if c in dense]
     miss = {r["column"]: r["missing"] for r in profile.missing_counts(rows.select(*cand), "_").collect()}
-    tests = stats.chi_square(stats.contingency_counts(rows, cand))
+    tests = stats.chi_square(stats.filled_cells(rows, cand))
     hits = [(p["col_a"], p["col_b"]) for p in tests.collect()
             if p["eligible"] and p["p_value"] is not None and p["p_value"] < DEPENDENT_P]
     marked = stats.mark_pairs(cand, miss, hits)

@@ -138,7 +138,7 @@ def test_rollup_stats_against_pandas(spark):
 def test_chi_square_matches_closed_form(spark):
     rows = [("a", "x")] * 30 + [("a", "y")] * 10 + [("b", "x")] * 12 + [("b", "y")] * 28
     df = spark.createDataFrame(rows, "p string, q string")
-    r = stats.chi_square(stats.contingency_counts(df, ["p", "q"])).collect()[0]
+    r = stats.chi_square(stats.filled_cells(df, ["p", "q"])).collect()[0]
     obs = np.array([[30, 10], [12, 28]], dtype=float)
     exp = obs.sum(1, keepdims=True) * obs.sum(0, keepdims=True) / obs.sum()
     stat = (((np.abs(obs - exp) - 0.5) ** 2) / exp).sum()  # Yates' correction at one degree of freedom
