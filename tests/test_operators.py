@@ -194,3 +194,28 @@ def test_linear_scorer_matches_numpy(spark):
     p = (np.clip(f, -1, 1) + 1) / 2
     assert np.allclose(got.probability, p)
     assert got.prediction.tolist() == (p > 0.6).astype(int).tolist()
+
+
+def test_chi_square_of_columns_with_many_levels(spark):
+    df = spark.range(100_000).selectExpr("CAST(id % 50000 AS STRING) AS a", "CAST(id % 3 AS STRING) AS b", "IF(id % 2 = 0, 'x', 'y') AS c",
+                                         "IF(id % 5 = 0, NULL, 'one') AS d")
+    got = {(r.col_a, r.col_b): r for r in stats.chi_square(stats.filled_cells(df, ["a", "b", "c", "d"])).collect()}
+    assert (got["a", "b"].cells, got["a", "b"].min_cell, got["a", "b"].eligible, got["a", "b"].p_value) == (150_000, 0, False, None)
+    assert got["b", "c"].eligible and got["b", "c"].dof == 2 and got["b", "c"].p_value > 0.9
+    assert (got["b", "d"].dof, got["b", "d"].statistic, got["b", "d"].p_value) == (0, 0.0, 1.0)
+
+
+def test_medians_spread_a_hot_group_by_value(spark):
+    from riskroll.operators import ranks
+
+    # Two thirds of the rows belong to one group; whatever tasks rank, no step may gather rows by group alone.
+    df = spark.range(60_000).selectExpr("IF(id % 3 = 0, id, -1) AS k", "'v' AS column", "CAST(id * id % 10007 AS DOUBLE) - 5000 AS value")
+    out = ranks.medians(df, ["k", "column"])
+    want = df.toPandas().groupby("k").value.median()
+    assert {r.k: r.median for r in out.collect()} == want.to_dict()
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        dealt = ranks.value_ranks(df, ["k", "column"]).where("k = -1").selectExpr("spark_partition_id() AS p").groupBy("p").count().toPandas()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    assert len(dealt) > 4 and dealt["count"].max() < dealt["count"].sum() / 2
