@@ -5,11 +5,14 @@ Spark driver receives these sums only and picks the splits.  Folds, trials and r
 therefore share their Spark jobs.  Gradients are rounded to whole multiples of ``1 / UNIT``, so the sums,
 and with them the trees, don't depend on partitioning or order.
 
-Trees grow level by level, the best splits of a level first, up to the limits on leaves and depth.
+Trees grow best leaf first, up to the limits on leaves and depth.  The children of all leaves that could still
+be split are weighed in the same pass, before it is known which of them come first, so a tree takes about as many
+passes as it is deep.  Only the smaller child of a split is summed; the other one is the rest of its parent.
 """
 
 from __future__ import annotations
 
+import heapq
 import math
 import pickle
 from dataclasses import dataclass
@@ -26,6 +29,7 @@ from riskroll.session import shared_dir, ship_package
 BINS = 32
 LEAST_ROWS = 20  # of a leaf
 LEAST_HESSIAN = 1e-3
+LEAST_GAIN = 1e-9
 UNIT = 2.0 ** 20
 ROWS_PER_TASK = 50_000
 TREES_PER_CHECKPOINT = 25
@@ -33,7 +37,7 @@ TREES_PER_CHECKPOINT = 25
 
 @dataclass
 class TreeParams:
-    """Boosted-tree settings; ``max_depth`` -1 leaves the depth to the number of leaves."""
+    """Boosted-tree settings; ``max_depth`` -1 sets no limit on the depth."""
 
     n_estimators: int = 100
     learning_rate: float = 0.1
@@ -45,10 +49,6 @@ class TreeParams:
     reg_lambda: float = 0.0
     seed: int = 1
 
-    def levels(self) -> int:
-        enough = max(1, math.ceil(math.log2(max(2, self.num_leaves))))
-        return min(enough, self.max_depth) if self.max_depth > 0 else enough
-
 
 @dataclass
 class Tree:
@@ -117,18 +117,33 @@ class _Model:
 
 
 class _Growing:
-    """A tree under growth, over bins; ``open`` are the nodes that may still be split."""
+    """A tree under growth, over bins; ``open`` are the nodes to be summed in the next pass.
+
+    Nodes are divided ahead of time, so some aren't part of the finished tree; ``splits`` are those that are.
+    """
 
     def __init__(self, params: TreeParams):
         self.params = params
-        self.left, self.right, self.feature, self.bin, self.value, self.cover = [-1], [-1], [0], [0.0], [0.0], [0.0]
-        self.open, self.level, self.leaves = [0], 0, 1
+        self.left, self.right, self.feature, self.bin, self.value, self.cover, self.depth = [-1], [-1], [0], [0.0], [0.0], [0.0], [0]
+        self.best: dict[int, tuple] = {}  # by weighed node: gain, feature, bin, and the sums of both sides
+        self.sums: dict[int, np.ndarray] = {}
+        self.open, self.waiting, self.splits = [0], [], []
 
     def tree(self) -> Tree:
-        """The nodes so far, with bins for thresholds."""
+        """All nodes so far, with bins for thresholds."""
         return Tree(*(np.array(a) for a in (self.left, self.right, self.feature, self.bin, self.value, self.cover)),
                     self.params.learning_rate)
 
+    def finished(self) -> Tree:
+        """The tree of the chosen splits alone."""
+        chosen, order = set(self.splits), [0]
+        for node in order:
+            order += [self.left[node], self.right[node]] if node in chosen else []
+        place = {node: i for i, node in enumerate(order)}
+        left, right = (np.array([place[side[n]] if n in chosen else -1 for n in order]) for side in (self.left, self.right))
+        feature, cut, value, cover = (np.array([column[n] for n in order]) for column in (self.feature, self.bin, self.value, self.cover))
+        return Tree(left, right, np.where(left < 0, 0, feature), np.where(left < 0, 0.0, cut), value, cover, self.params.learning_rate)
+
     def _soft(self, g):
         return np.sign(g) * np.maximum(np.abs(g) - self.params.reg_alpha, 0)
 
@@ -139,34 +154,70 @@ class _Growing:
         return float(-self._soft(g) / max(h + self.params.reg_lambda, LEAST_HESSIAN))
 
     def split(self, sums: np.ndarray) -> None:
-        """Split the best open nodes; sums: (gradient, hessian, rows) by open node, feature and bin."""
-        below = np.cumsum(sums, axis=3)
+        """Take in the sums (gradient, hessian, rows) by open node, feature and bin, and open what must be known next."""
+        known = {node: sums[:, k] for k, node in enumerate(self.open)}
+        for parent in self.waiting:
+            pair = self.left[parent], self.right[parent]
+            summed, other = pair if pair[0] in known else pair[::-1]
+            known[other] = self.sums.pop(parent) - known[summed]
+        self._weigh(known)
+        self._choose()
+
+    def _weigh(self, known: dict[int, np.ndarray]) -> None:
+        """Find the best division of each node from its sums."""
+        nodes = list(known)
+        below = np.cumsum(np.stack([known[n] for n in nodes], axis=1), axis=3)
         (g, h, n), (gl, hl, nl) = below[..., -1:], below
-        if self.level == 0:
+        if nodes == [0]:
             self.value[0], self.cover[0] = self._leaf_value(g[0, 0, 0], h[0, 0, 0]), float(n[0, 0, 0])
         gain = self._score(gl, hl) + self._score(g - gl, h - hl) - self._score(g, h)
         fits = (np.minimum(nl, n - nl) >= LEAST_ROWS) & (np.minimum(hl, h - hl) >= LEAST_HESSIAN)
-        gain = np.where(fits, gain, 0).reshape(len(self.open), -1)
-        best = gain.argmax(axis=1)
-        top = gain[np.arange(len(best)), best]
-        self.level += 1
-        opened = []
-        for k in np.argsort(-top, kind="stable"):
-            if top[k] <= 1e-9 or self.leaves >= self.params.num_leaves:
+        gain = np.where(fits, gain, 0).reshape(len(nodes), -1)
+        at = gain.argmax(axis=1)
+        for k, node in enumerate(nodes):
+            f, b = divmod(int(at[k]), below.shape[3])
+            side = below[:, k, f, b]
+            deep = 0 < self.params.max_depth <= self.depth[node]
+            self.best[node] = (0.0 if deep else float(gain[k, at[k]]), f, b, side, below[:, k, f, -1] - side)
+            if self.best[node][0] > LEAST_GAIN:
+                self.sums[node] = known[node]
+
+    def _divide(self, node: int) -> None:
+        _, f, b, *sides = self.best[node]
+        self.feature[node], self.bin[node] = f, float(b)
+        self.left[node], self.right[node] = len(self.left), len(self.left) + 1
+        for g, h, n in sides:
+            child = len(self.left)
+            for column, v in ((self.left, -1), (self.right, -1), (self.feature, 0), (self.bin, 0.0),
+                              (self.value, self._leaf_value(g, h)), (self.cover, float(n)), (self.depth, self.depth[node] + 1)):
+                column.append(v)
+            if n < 2 * LEAST_ROWS or 0 < self.params.max_depth <= self.depth[child]:
+                self.best[child] = (0.0,)
+
+    def _choose(self) -> None:
+        """Split the best leaf again and again, as far as gains are known; beyond that, guess which nodes come next."""
+        self.splits, self.waiting = [], []
+        leaves = [(-self.best[0][0], 0)]
+        while leaves and len(self.splits) < self.params.num_leaves - 1:
+            gain, node = heapq.heappop(leaves)
+            if -gain <= LEAST_GAIN:
                 break
-            node, (f, b) = self.open[k], divmod(int(best[k]), sums.shape[3])
-            self.feature[node], self.bin[node] = f, float(b)
-            self.left[node], self.right[node] = len(self.left), len(self.left) + 1
-            self.leaves += 1
-            for gc, hc, nc in ((gl[k, f, b], hl[k, f, b], nl[k, f, b]),
-                               (g[k, f, 0] - gl[k, f, b], h[k, f, 0] - hl[k, f, b], n[k, f, 0] - nl[k, f, b])):
-                if nc >= 2 * LEAST_ROWS:
-                    opened.append(len(self.left))
-                for column, v in ((self.left, -1), (self.right, -1), (self.feature, 0), (self.bin, 0.0),
-                                  (self.value, self._leaf_value(gc, hc)), (self.cover, float(nc))):
-                    column.append(v)
-        more = self.level < self.params.levels() and self.leaves < self.params.num_leaves
-        self.open = opened if more else []
+            self.splits.append(node)
+            if self.left[node] < 0:
+                self._divide(node)
+            children = self.left[node], self.right[node]
+            if all(c in self.best for c in children):
+                for c in children:
+                    heapq.heappush(leaves, (-self.best[c][0], c))
+            else:
+                self.waiting.append(node)
+        full = len(self.splits) == self.params.num_leaves - 1
+        if full and self.waiting and self.waiting[-1] == self.splits[-1]:
+            self.waiting.pop()  # nothing comes after the last split
+        self.open = [min((self.left[n], self.right[n]), key=lambda c: (self.cover[c], c)) for n in self.waiting]
+        for node in self.waiting:  # weigh both children, also one that is known to stay a leaf
+            for c in (self.left[node], self.right[node]):
+                self.best.pop(c, None)
 
 
 def _drawn(hashes: np.ndarray, number: int, params: TreeParams) -> np.ndarray:
@@ -266,7 +317,7 @@ def grow_forests(rows: DataFrame, inputs, edges: dict[int, list[np.ndarray]], pl
                 # a drawn sample may hold no row at all
                 cells = sums.get(m, np.zeros(3 * len(nodes[m][1]) * len(inputs) * BINS)).reshape(3, len(nodes[m][1]), len(inputs), BINS)
                 growing[m].split(cells / np.array([UNIT, UNIT, 1.0])[:, None, None, None])
-        trees = {m: t.tree() for m, t in growing.items()}
+        trees = {m: t.finished() for m, t in growing.items()}
         for m, t in trees.items():
             of_set = edges[models[m].rows]
             cut = np.array([of_set[f][int(b)] if l >= 0 else 0.0 for f, b, l in zip(t.feature, t.threshold, t.left)])

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import hashlib
-import math
 import random
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
@@ -16,6 +15,7 @@ from riskroll.operators.boosting import TreeParams
 from riskroll.operators.conform import REQUEST_FIELDS
 from riskroll.operators.linear import LinearScorer, fit_modified_huber
 from riskroll.operators.models import ScoringModel
+from riskroll.operators.tuning import Choice, Range, suggest
 from riskroll.plans.profiles import numeric_features
 from riskroll.plans.serving import store_selection, template_record
 from riskroll.session import fresh_path, path_exists, shared_dir, stored
@@ -51,10 +51,23 @@ def train_boosted_trees(spark: SparkSession, root: str, seed: int = DEFAULT_SEED
 
 
 def _model_dir(app: DataFrame, name: str) -> str:
-    """Where the model of these applicants is kept; other rows give another folder."""
+    """Where the model of these applicants is kept; other rows give another folder.
+
+    A folder that a broken save left unfinished is passed over.
+    """
     state = app.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("*"))).first()
     tag = hashlib.sha1(repr((tuple(state), app.columns)).encode()).hexdigest()[:16]
-    return f"{shared_dir(app.sparkSession)}/models/{name}-{tag}"
+    spark, attempt = app.sparkSession, 0
+    while True:
+        path = f"{shared_dir(spark)}/models/{name}-{tag}-{attempt}"
+        if saved(spark, path) or not path_exists(spark, path):
+            return path
+        attempt += 1
+
+
+def saved(spark: SparkSession, path: str) -> bool:
+    """Whether a model was saved there to the end."""
+    return path_exists(spark, f"{path}/_SUCCESS")
 
 
 def served_model(app: DataFrame, threshold: float = 0.5, seed: int = DEFAULT_SEED) -> ScoringModel:
@@ -69,7 +82,7 @@ def saved_model(spark: SparkSession, root: str, path: str | None = None) -> Scor
     if path is None:
         app = applicants(spark, root)
         path = _model_dir(app, "served")
-        if not path_exists(spark, path):
+        if not saved(spark, path):
             served_model(app).save(path)
     return ScoringModel.load(spark, path)
 
@@ -129,42 +142,47 @@ def cv_gain_loss(spark: SparkSession, root: str, params: TreeParams | None = Non
     return spark.createDataFrame([(float(threshold), loss)], "threshold double, loss double")
 
 
-def draw_trial(rng: random.Random) -> dict:
-    """One draw from the tuning grid."""
-    def stepped(lo, hi, step):
-        return round(round(rng.uniform(lo, hi) / step) * step, 10)
-
-    return {
-        "n_estimators": int(stepped(200, 800, 200)),
-        "class_weight": rng.choice(["none", "balanced"]),
-        "max_depth": int(stepped(2, 30, 2)),
-        "learning_rate": math.exp(rng.uniform(math.log(0.005), math.log(0.2))),
-        "subsample": min(1.0, max(0.2, stepped(0.2, 1.0, 0.2))),
-        "num_leaves": int(max(4, stepped(4, 100, 4))),
-        "reg_alpha": min(1.0, max(0.1, stepped(0.1, 1.0, 0.1))),
-        "reg_lambda": min(1.0, max(0.1, stepped(0.1, 1.0, 0.1))),
-        "threshold": stepped(0.0, 1.0, 0.025),
-    }
+SPACE = {
+    "n_estimators": Range(200, 800, 200),
+    "class_weight": Choice(("none", "balanced")),
+    "max_depth": Range(2, 30, 2),
+    "learning_rate": Range(0.005, 0.2, log=True),
+    "subsample": Range(0.2, 1.0, 0.2),
+    "num_leaves": Range(4, 100, 4),
+    "reg_alpha": Range(0.1, 1.0, 0.1),
+    "reg_lambda": Range(0.1, 1.0, 0.1),
+    "threshold": Range(0.0, 1.0, 0.025),
+}
+WHOLE = ("n_estimators", "max_depth", "num_leaves")
+TRIALS_AT_ONCE = 5
 
 
 def search(app: DataFrame, features, trials: int, seed: int) -> list[dict]:
-    """Draw settings and find each one's gain loss over the folds of ``app``; all models grow in the same passes."""
+    """Try settings and find each one's gain loss over the folds of ``app``.
+
+    The first trials are random, later ones follow the losses found so far.  A few trials are chosen at a time, and all
+    their models grow in the same passes.
+    """
     rng = random.Random(seed)
-    draws = [draw_trial(rng) for _ in range(trials)]
     parts = models.fold_parts(app)
-    settings = [TreeParams(**{k: v for k, v in d.items() if k != "threshold"}, seed=seed) for d in draws]
-    plans = [(f, p) for p in settings for f in range(len(parts))]
-    fitted = models.fit_scoring_models([train for train, _ in parts], features, plans, LABEL)
-    done = []
-    for i, d in enumerate(draws):
-        of_trial = [replace(m, threshold=d["threshold"]) for m in fitted[i * len(parts):(i + 1) * len(parts)]]
-        done.append(dict(d, trial=i + 1, loss=mean_gain_loss(models.score_folds(of_trial, parts, LABEL))))
+    done: list[dict] = []
+    while len(done) < trials:
+        draws = [suggest(SPACE, done, rng) for _ in range(min(TRIALS_AT_ONCE, trials - len(done)))]
+        draws = [{k: int(v) if k in WHOLE else v for k, v in d.items()} for d in draws]
+        settings = [TreeParams(**{k: v for k, v in d.items() if k != "threshold"}, seed=seed) for d in draws]
+        plans = [(f, p) for p in settings for f in range(len(parts))]
+        fitted = models.fit_scoring_models([train for train, _ in parts], features, plans, LABEL)
+        losses = []
+        for i, d in enumerate(draws):
+            of_trial = [replace(m, threshold=d["threshold"]) for m in fitted[i * len(parts):(i + 1) * len(parts)]]
+            losses.append(mean_gain_loss(models.score_folds(of_trial, parts, LABEL)))
+        done += [dict(d, trial=len(done) + i, loss=loss) for i, (d, loss) in enumerate(zip(draws, losses), 1)]
     best = min(done, key=lambda d: (d["loss"], d["trial"]))
     return [dict(d, best=d is best) for d in done]
 
 
 def hyperparameter_search(spark: SparkSession, root: str, trials: int = 5, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Random search over the tuning grid by cross-validated gain loss; all trials and the best."""
+    """Guided search over the tuning grid by cross-validated gain loss; all trials and the best."""
     app = _with_folds(applicants(spark, root))
     return _trial_rows(spark, search(app, model_features(app), trials, seed))
 
@@ -283,7 +301,7 @@ def request_model(spark: SparkSession, root: str, seed: int = DEFAULT_SEED) -> S
     """The model over the request payload fields, fitted on the training split and saved on first use."""
     app = applicants(spark, root)
     path = _model_dir(app, "requests")
-    if not path_exists(spark, path):
+    if not saved(spark, path):
         train = with_split(app, seed).where(F.col("split") == "train")
         texts = [n for n, t in REQUEST_FIELDS if t == "string"]
         models.fit_scoring_model(train, [n for n, _ in REQUEST_FIELDS], TreeParams(seed=seed), categorical=texts).save(path)

@@ -7,7 +7,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from riskroll.operators import explain, models, oversampling
+from riskroll.operators import boosting, explain, models, oversampling
 from riskroll.operators.boosting import TreeParams
 from riskroll.operators.models import ScoringModel
 
@@ -33,6 +33,38 @@ def test_trees_learn_an_interaction_within_their_leaf_limit(spark, rows, model):
     leaves = [int((t.left < 0).sum()) for t in model.forest.trees]
     assert len(leaves) == 8 and 2 <= min(leaves) and max(leaves) <= 7
 
+@pytest.mark.parametrize("leaves, depth", [(12, -1), (12, 3), (40, 9)])
+def test_a_tree_splits_its_best_leaf_first(spark, leaves, depth):
+    rng = np.random.default_rng(leaves + depth)
+    X = rng.integers(0, 25, (3000, 3)).astype(float)
+    y = (rng.random(3000) < 1 / (1 + np.exp(4 - X[:, 0] * X[:, 1] / 60 - (X[:, 2] > 20)))).astype(int)
+    edges = [np.arange(24.0)] * 3
+    rows = spark.createDataFrame(pd.DataFrame(X, columns=["a", "b", "c"]).assign(_set=0, _y=y))
+    forest, = boosting.grow_forests(rows, ["a", "b", "c"], {0: edges}, [(0, TreeParams(n_estimators=1, num_leaves=leaves, max_depth=depth))])
+    tree, p = forest.trees[0], 1 / (1 + np.exp(-forest.base))
+    gradient, hessian = np.rint((p - y) * boosting.UNIT) / boosting.UNIT, np.rint(np.full(3000, p * (1 - p)) * boosting.UNIT) / boosting.UNIT
+
+    def best(part):
+        found = (0.0, None)
+        for f in range(3):
+            for cut in edges[f]:
+                low, high = part[X[part, f] <= cut], part[X[part, f] > cut]
+                if min(len(low), len(high)) >= boosting.LEAST_ROWS:
+                    gain = sum(gradient[s].sum() ** 2 / hessian[s].sum() * sign for s, sign in ((low, 1), (high, 1), (part, -1)))
+                    found = max(found, (gain, (low, high)), key=lambda x: x[0])
+        return found
+
+    parts = [(np.arange(3000), 0, *best(np.arange(3000)))]
+    while len(parts) < leaves:
+        k = max(range(len(parts)), key=lambda i: parts[i][2] if not 0 < depth <= parts[i][1] else 0)
+        _, level, gain, sides = parts[k]
+        if gain <= 1e-9 or 0 < depth <= level:
+            break
+        parts[k:k + 1] = [(side, level + 1, *best(side)) for side in sides]
+    assert int((tree.left < 0).sum()) == len(parts) and tree.depth() == max(level for _, level, _, _ in parts)
+    for part, *_ in parts:
+        assert np.allclose(tree.predict(X[part]), -gradient[part].sum() / hessian[part].sum())
+
 
 def test_a_fit_does_not_depend_on_partitioning_nor_on_models_beside_it(spark, rows):
     df = spark.createDataFrame(rows)

@@ -3,18 +3,27 @@
 import pytest
 
 from riskroll.operators.models import ScoringModel
+from riskroll.operators.tuning import Range
 from riskroll.plans import modeling
+from riskroll.sources.versions import read_current
 
 
 def test_selected_tables_trials_and_saved_model_agree(spark, root, tmp_path, monkeypatch):
-    draw = modeling.draw_trial
-    monkeypatch.setattr(modeling, "draw_trial", lambda rng: dict(draw(rng), n_estimators=10))
+    monkeypatch.setitem(modeling.SPACE, "n_estimators", Range(10, 10))
     out = str(tmp_path / "tuned")
     row, = modeling.select_tune_refit(spark, root, trials=1, max_rounds=2, out_dir=out).collect()
     model = ScoringModel.load(spark, f"{out}/model")
     assert row.best and 0 <= row.loss <= 1
     assert model.features == row.features and model.threshold == pytest.approx(row.threshold)
     assert len(model.forest.trees) == row.n_estimators
-    selected = spark.read.parquet(f"{out}/feat_select")
+    selected = read_current(spark, out, "feat_select")
     assert selected.columns == [*row.features, "SK_ID_CURR", "TARGET"]
     assert model.transform(selected).where("probability between 0 and 1").count() == modeling.applicants(spark, root).count()
+
+
+def test_a_broken_save_is_no_model(spark, root):
+    app = modeling.applicants(spark, root)
+    path = modeling._model_dir(app, "broken")
+    spark.range(1).selectExpr("'{' AS value").write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").text(path)
+    assert not modeling.saved(spark, path)
+    assert modeling._model_dir(app, "broken") not in (path, None)
