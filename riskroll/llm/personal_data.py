@@ -34,20 +34,40 @@ _SEEN = "array<struct<pattern: string, value: string, start: int, end: int, numb
 _SPANS = "array<struct<kind: string, start: int, end: int>>"
 
 
+PIECE = 256  # matches whose places are found in one go
+
+
 def matches(text: Column, pattern: str) -> Column:
-    """All matches of a Java pattern with their places in code points (end exclusive)."""
+    """All matches of a Java pattern with their places in code points (end exclusive).
+
+    Places follow from the lengths of all that stands before.  Since arrays can only grow by being copied, matches are
+    taken in pieces, each with the place where it starts; the time thus grows with the number of matches, not its square.
+    """
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    between = F.split(text, pattern, -1)
-    walked = F.aggregate(
-        F.arrays_zip(between.alias("gap"), found.alias("value")),
-        F.struct(F.lit(0).alias("at"), F.array().cast(_FOUND).alias("out")),
-        lambda s, m: F.when(m["value"].isNull(), s).otherwise(F.struct(
-            (s["at"] + F.length(m["gap"]) + F.length(m["value"])).alias("at"),
-            F.concat(s["out"], F.array(F.struct(
-                (s["at"] + F.length(m["gap"])).alias("start"),
-                (s["at"] + F.length(m["gap"]) + F.length(m["value"])).alias("end"),
-                m["value"].alias("value")))).alias("out"))))
-    return walked["out"]
+    parts = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), found.alias("value"))
+    pieces = F.transform(F.array(parts), lambda all_: F.transform(  # an array of one, so that parts are made once
+        F.sequence(F.lit(0), F.floor((F.size(all_) - 1) / PIECE).cast("int")), lambda i: F.transform(
+            F.sequence(i * PIECE, F.least(F.size(all_), (i + 1) * PIECE) - 1), lambda j: all_[j])))[0]
+
+    def length(m: Column) -> Column:
+        return F.length(m["gap"]) + F.coalesce(F.length(m["value"]), F.lit(0))
+
+    def starts(of: Column) -> Column:
+        """Where each piece starts, and where the text ends."""
+        return F.aggregate(of, F.array(F.lit(0)), lambda at, piece: F.concat(
+            at, F.array(F.element_at(at, -1) + F.aggregate(piece, F.lit(0), lambda n, m: n + length(m)))))
+
+    started = F.transform(F.array(pieces), lambda of: F.arrays_zip(of.alias("piece"), starts(of).alias("at")))[0]
+
+    def placed(p: Column) -> Column:
+        return F.aggregate(
+            p["piece"], F.struct(p["at"].alias("at"), F.array().cast(_FOUND).alias("out")),
+            lambda s, m: F.when(m["value"].isNull(), s).otherwise(F.struct(
+                (s["at"] + length(m)).alias("at"),
+                F.concat(s["out"], F.array(F.struct(
+                    (s["at"] + F.length(m["gap"])).alias("start"), (s["at"] + length(m)).alias("end"), m["value"].alias("value")))).alias("out"))))["out"]
+
+    return F.flatten(F.transform(F.filter(started, lambda p: p["piece"].isNotNull()), placed))
 
 
 def _digits(value: Column) -> Column:
