@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from riskroll.functions.expressions import quote, sanitize_name, unique_names
 from riskroll.operators import ranks
 
-MAX_LEVELS = 10_000
+MAX_INDICATORS = 10_000  # levels of one column that become columns of a wide table
 
 
 def _names(spark, cols):
@@ -98,11 +98,11 @@ def winsor_fit(df: DataFrame, cols, limit: float = 0.01, min_distinct: int = 3)
     return spark.createDataFrame(rows, "column string, n bigint, limit double, lower double, upper double")
 
 
-def category_levels(df: DataFrame, cols) -> dict[str, list[str]]:
-    """Sorted distinct texts per column (NULL as 'missing' when present).
+def category_levels(df: DataFrame, cols, most: int | None = MAX_INDICATORS) -> dict[str, list[str]]:
+    """Sorted distinct texts per column (NULL as 'missing' when present), in one job for all columns.
 
-    One job for all columns; the number of levels is checked before they are
-    collected.
+    With ``most``, the number of levels is checked before they are collected: a table can't have a column for each
+    of more levels.
     """
     cols = list(cols)
     if not cols:
@@ -111,10 +111,10 @@ def category_levels(df: DataFrame, cols) -> dict[str, list[str]]:
         f"named_struct('c', {i}, 'v', coalesce(CAST({quote(c)} AS STRING), 'missing'))" for i, c in enumerate(cols)
     ) + "))")
     lv = df.select(items.alias("p")).select("p.c", "p.v").distinct()
-    per = {r["c"]: r["k"] for r in lv.groupBy("c").agg(F.count(F.lit(1)).alias("k")).collect()}
-    big = [cols[i] for i, k in per.items() if k > MAX_LEVELS]
-    if big:
-        raise ValueError(f"columns with more than {MAX_LEVELS} levels are not categories: {big}")
+    if most is not None:
+        big = [cols[r["c"]] for r in lv.groupBy("c").agg(F.count(F.lit(1)).alias("k")).where(F.col("k") > most).collect()]
+        if big:
+            raise ValueError(f"columns with more than {most} levels can't become indicator columns: {big}")
     out: dict[str, list[str]] = {c: [] for c in cols}
     for r in lv.collect():
         out[cols[r["c"]]].append(r["v"])

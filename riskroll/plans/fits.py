@@ -31,5 +31,5 @@ def one_hot_levels(spark: SparkSession, root: str) -> DataFrame:
     """Sorted levels and unique feature names of every text applicant column."""
     app = read_table(spark, root, "application_train")
     cats = profile.columns_by_role(app, "categorical")
-    rows = fitting.one_hot_names(fitting.category_levels(app, cats))
+    rows = fitting.one_hot_names(fitting.category_levels(app, cats, most=None))
     return spark.createDataFrame(rows, "column string, level string, position int, feature_name string")

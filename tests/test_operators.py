@@ -219,3 +219,16 @@ def test_medians_spread_a_hot_group_by_value(spark):
     finally:
         spark.conf.unset("spark.sql.adaptive.enabled")
     assert len(dealt) > 4 and dealt["count"].max() < dealt["count"].sum() / 2
+
+
+def test_columns_with_fifty_thousand_levels(spark):
+    from riskroll.operators import fitting
+    from riskroll.operators.rollup import level_rollup
+
+    df = spark.range(60_000).selectExpr("IF(id < 50000, 1, 2) AS k", "IF(id = 0, NULL, CAST(id % 50000 AS STRING)) AS c")
+    levels = fitting.category_levels(df, ["c"], most=None)["c"]
+    assert len(levels) == 50_001 and levels == sorted(levels) and len(fitting.one_hot_names({"c": levels})) == 50_001
+    some = level_rollup(df, "k", "c").where("level IN ('missing', '0', '7', '20000')").collect()
+    assert {(r.k, r.level): (r.group_rows, r.level_rows) for r in some} == {
+        (1, "missing"): (50_000, 1), (1, "0"): (50_000, 0), (1, "7"): (50_000, 1), (1, "20000"): (50_000, 1),
+        (2, "missing"): (10_000, 0), (2, "0"): (10_000, 1), (2, "7"): (10_000, 1), (2, "20000"): (10_000, 0)}
