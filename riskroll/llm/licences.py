@@ -12,7 +12,7 @@ import re
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Normalised sentence: identifier.
+#: Normalised sentence: identifier.  Notices of the GNU licences and SPDX lines follow below.
 SENTENCES = {
     "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files the software to deal in the software without restriction including without limitation the rights to use copy modify merge publish distribute sublicense and or sell copies of the software and to permit persons to whom the software is furnished to do so subject to the following conditions": "mit-grant",
     "the above copyright notice and this permission notice shall be included in all copies or substantial portions of the software": "mit-notice",
@@ -28,12 +28,12 @@ SENTENCES = {
     "released under the mit license": "mit-name",
     "licensed under the mit license": "mit-name",
     "this project is licensed under the mit license": "mit-name",
-    "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation either version 2 of the license or at your option any later version": "gpl-2-later",
-    "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation either version 3 of the license or at your option any later version": "gpl-3-later",
     "this work is licensed under the gnu general public license version 3": "gpl-3",
     "this work is licensed under the gnu general public license version 2": "gpl-2",
-    "this library is free software you can redistribute it and or modify it under the terms of the gnu lesser general public license as published by the free software foundation either version 2.1 of the license or at your option any later version": "lgpl-2.1-later",
     "this source code form is subject to the terms of the mozilla public license v 2.0": "mpl-2.0",
+    "this is free and unencumbered software released into the public domain": "unlicense",
+    "permission is granted to anyone to use this software for any purpose including commercial applications and to alter it and redistribute it freely subject to the following restrictions": "zlib-grant",
+    "distributed under the boost software license version 1.0": "bsl-1.0",
     "licensed under cc by nc 4.0": "cc-by-nc-4.0",
     "licensed under cc by sa 4.0": "cc-by-sa-4.0",
     "licensed under cc by 4.0": "cc-by-4.0",
@@ -60,8 +60,38 @@ RULES = (
     ("CC-BY-4.0", ("cc-by-4.0",)),
     ("CC-BY-SA-4.0", ("cc-by-sa-4.0",)),
     ("CC-BY-NC-4.0", ("cc-by-nc-4.0",)),
+    ("LGPL-3.0-or-later", ("lgpl-3.0-later",)),
+    ("AGPL-3.0-or-later", ("agpl-3.0-later",)),
+    ("LGPL-2.1-only", ("lgpl-2.1",)),
+    ("LGPL-3.0-only", ("lgpl-3.0",)),
+    ("AGPL-3.0-only", ("agpl-3.0",)),
+    ("Unlicense", ("unlicense",)),
+    ("Zlib", ("zlib-grant",)),
+    ("BSL-1.0", ("bsl-1.0",)),
 )
 
+#: GNU licences: what their notices call the work, the licence's name, its version and the identifier.
+_GNU = (
+    ("program", "general", "2", "gpl-2"),
+    ("program", "general", "3", "gpl-3"),
+    ("library", "lesser general", "2.1", "lgpl-2.1"),
+    ("library", "lesser general", "3", "lgpl-3.0"),
+    ("program", "affero general", "3", "agpl-3.0"),
+)
+for _work, _name, _version, _id in _GNU:
+    _notice = (f"this {_work} is free software you can redistribute it and or modify it under the terms of the gnu {_name} "
+               f"public license as published by the free software foundation")
+    SENTENCES[f"{_notice} either version {_version} of the license or at your option any later version"] = f"{_id}-later"
+    SENTENCES[f"{_notice} version {_version} of the license"] = _id
+
+# A line with the SPDX identifier of a licence states it by itself.
+_NAMED = list(dict.fromkeys(licence for licence, _ in RULES))
+SENTENCES |= {f"spdx license identifier {n.lower().replace('-', ' ')}": f"spdx-{n.lower()}" for n in _NAMED}
+RULES += tuple((n, (f"spdx-{n.lower()}",)) for n in _NAMED)
+
+#: Words before which a colon or semicolon doesn't end a sentence of a notice.
+_GO_ON = r"you can redistribute|(?:either )?version [0-9]"
+
 
 def _openings(sentences: dict[str, str]) -> str:
     """The first two words of the known sentences, as at the start of a sentence."""
@@ -73,11 +103,13 @@ def normalised_sentences(text: Column, sentences: dict[str, str] = SENTENCES) ->
 
     Sentences end with . ! ? : or ; before white space, at web addresses, at empty lines, and where a line
     opens like a known sentence.  Other line breaks are white space, so a wrapped notice is one sentence.
+    An SPDX line is a sentence of its own.  The marks in "v. 2.0" and inside GNU notices end none.
     """
     marks = r"[ \t]*+(?:[#*/;%-]{1,3}[ \t]*+)?"
-    lines = F.regexp_replace(text, rf"\n{marks}(?=(?:{_openings(sentences)})\b)", "\n\n")
+    alone = F.regexp_replace(text, r"SPDX-License-Identifier:([^\n]*+)", "\n\nSPDX-License-Identifier$1\n\n")
+    lines = F.regexp_replace(alone, rf"\n{marks}(?=(?:{_openings(sentences)})\b)", "\n\n")
     joined = F.regexp_replace(F.lower(lines), rf"(?<!\n)\n{marks}(?!\n)", " ")
-    cut = F.split(joined, r"[.!?:;]\W*+(?:(?<=\s)|$)|\n\s*+|https?://\S*+")
+    cut = F.split(joined, rf"(?<!\bv)[.!?:;](?!\W++(?:{_GO_ON}))[^\p{{L}}\p{{N}}\s]*+(?:\s|$)|\n\s*+|https?://\S*+")
     return F.transform(cut, lambda s: F.trim(F.regexp_replace(s, r"(?:[^\p{L}\p{N}.]|(?<![0-9])\.|\.(?![0-9]))+", " ")))
 
 
