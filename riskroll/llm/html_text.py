@@ -3,7 +3,8 @@
 The first pass decides blocks by where they stand (menus, adverts, forms and the like by their tags and
 names), by length, by the share of stop words and by the share of text inside links.  Short blocks stay
 open; in the second pass they take the label of the nearest decided block of the same part of the page.
-An article inside a wrapper named like an advert or a menu counts if the page has no other text as long.
+An article inside a wrapper named like an advert or a menu counts if the page has no other text as long,
+and a page that lies in a form or the like as a whole is judged as if that weren't there.
 """
 
 from __future__ import annotations
@@ -18,6 +19,10 @@ from pyspark.sql import DataFrame
 SHORT = 70  # characters
 LEAST_STOP_WORDS = 0.2
 MOST_LINKED = 0.33
+MOST_LINKED_PARAGRAPH = 0.9  # of a long block inside an article
+#: A page with a smaller share of stop words is in a language that has none here; its sentences count instead.
+KNOWN_LANGUAGE = 0.05
+_SENTENCE = re.compile(r"[.!?…。！？।؟][\"'”’»)」』\]]*$")
 
 #: Frequent function words of English, French, German and Spanish.
 STOP_WORDS = frozenset(
@@ -40,8 +45,10 @@ _NAME = (r"(?:ad|ads|advert|adverts|advertisement|banner|breadcrumb|breadcrumbs|
 _ROLE = r"(?:area|articles|bar|block|body|bottom|box|buttons|form|item|items|links|list|main|posts|primary|secondary|section|signup|site|slot|text|top|unit|widgets)"
 #: Names in class, id or role that mark what isn't the article: "sidebar" or "site-footer", but not "has-sidebar".
 _NAMES = re.compile(rf"(?<!\S)(?:{_ROLE}[_-]+)*{_NAME}(?:[_-]+(?:{_NAME}|{_ROLE}|[0-9]+))*(?!\S)", re.IGNORECASE)
-#: Why a block stands aside: an element around it that can also wrap a whole page, or one that can't.
-_WRAPPED, _APART = 1, 2
+#: Names among these that also stand on what holds the whole text of a page, as a form does.
+_FRAMES = re.compile(r"(?:\b|_)(?:modal|share|sharing|social|widget)(?:\b|_)", re.IGNORECASE)
+#: Why a block stands aside: an element around it that often wraps a whole page, one that can, or one that can't.
+_FRAMED, _WRAPPED, _APART = 1, 2, 3
 
 
 class _Blocks(HTMLParser):
@@ -79,10 +86,10 @@ class _Blocks(HTMLParser):
         if tag in _VOID:
             return
         _, unseen, aside, article = self.open[-1] if self.open else ("", False, 0, 0)
-        named = tag not in ("html", "body", "main", "article") and any(
-            k in ("class", "id", "role") and v and _NAMES.search(v) for k, v in attrs)
+        names = [] if tag in ("html", "body", "main", "article") else [
+            m[0] for k, v in attrs if k in ("class", "id", "role") and v for m in _NAMES.finditer(v)]
         hidden = any(k == "hidden" or k == "aria-hidden" and v == "true" for k, v in attrs)
-        if tag in ("article", "main") and (not aside or aside == _WRAPPED and (not article or article in self.mains)):
+        if tag in ("article", "main") and (not aside or aside < _APART and (not article or article in self.mains)):
             self.articles += 1
             if aside and tag == "article":
                 self.wrapped[self.articles], article = article, self.articles
@@ -91,7 +98,8 @@ class _Blocks(HTMLParser):
                 self.mains.add(article)
         inside_header = tag == "header" and article  # an article's own headline
         apart = tag in _ASIDE and tag != "form" and not inside_header
-        aside = max(aside, _APART if apart else _WRAPPED if named or tag == "form" else 0)
+        framed = _FRAMED if names or tag == "form" else 0
+        aside = max(aside, _APART if apart else framed if all(map(_FRAMES.search, names)) else _WRAPPED)
         self.open.append((tag, unseen or tag in _UNSEEN or hidden, aside, article))
         self.links += tag == "a"
 
@@ -136,23 +144,34 @@ def main_text(html: str | None) -> str:
             if block[3] in inside:
                 inside[block[3]].append(block)
         text = max(text, *(_chosen(blocks, True) for blocks in inside.values()), key=len)
+    if not text:  # the page may lie in a form or the like as a whole
+        text = _chosen([(t, n, 0 if aside == _FRAMED else aside, 0) for t, n, aside, _ in parser.blocks], False)
     return text
 
 
 def _chosen(blocks: list[tuple[str, int, int, int]], articles: bool) -> str:
     """The blocks that are article text; if the page has `articles`, only blocks inside one can be."""
+    # Of what can be text; inside articles length decides.
+    shares = [(0, 0) if articles or aside or linked > MOST_LINKED * len(text) else _stop_words(text) for text, linked, aside, _ in blocks]
+    foreign = sum(stops for stops, _ in shares) < KNOWN_LANGUAGE * sum(n for _, n in shares)
     labels: list[bool | None] = []
-    for text, linked, aside, article in blocks:
-        if aside or articles and not article or linked > MOST_LINKED * len(text):
+    for (text, linked, aside, article), (stops, n) in zip(blocks, shares, strict=True):
+        most = MOST_LINKED_PARAGRAPH if article and len(text) >= SHORT else MOST_LINKED
+        if aside or articles and not article or linked > most * len(text):
             labels.append(False)
-        elif len(text) < SHORT:
+        elif (len(text.encode("utf-8", "replace")) if foreign else len(text)) < SHORT:  # many scripts say more in a character
             labels.append(None)
         else:
-            words = text.lower().split()
-            labels.append(bool(article) or sum(w.strip(".,;:!?") in STOP_WORDS for w in words) >= LEAST_STOP_WORDS * len(words))
+            labels.append(bool(article) or stops >= LEAST_STOP_WORDS * n or foreign and bool(_SENTENCE.search(text)))
     return "\n".join(b[0] for b, keep in zip(blocks, _inherit(blocks, labels), strict=True) if keep)
 
 
+def _stop_words(text: str) -> tuple[int, int]:
+    """Number of stop words and of all words."""
+    words = text.lower().split()
+    return sum(w.strip(".,;:!?") in STOP_WORDS for w in words), len(words)
+
+
 def _inherit(blocks: list[tuple[str, int, int, int]], labels: list[bool | None]) -> list[bool]:
     """Give open blocks the label of the nearest decided block of their part; the following one wins a tie."""
     def decided(order: range) -> list[tuple[int, bool] | None]:
@@ -179,8 +198,9 @@ def _inherit(blocks: list[tuple[str, int, int, int]], labels: list[bool | None])
 def extract_main_text(pages: DataFrame, html_col: str = "html", to: str = "text") -> DataFrame:
     """Return `pages` without `html_col` and with the main text in column `to` (replaced if it exists).
 
-    Null and empty pages, and pages without an article, have an empty text.  Character references are
-    decoded, white space inside a block is one space, blocks are joined by one line break.
+    Null and empty pages, and pages that hold only menus and the like, have an empty text.  Repeated rows
+    are each read.  Character references are decoded, white space inside a block is one space, blocks are
+    joined by one line break.
     """
     kept = [c for c in pages.columns if c not in (html_col, to)]
 
