@@ -38,7 +38,7 @@ class _Part(NamedTuple):
     starts: np.ndarray
     lengths: np.ndarray
     holders: np.ndarray
-    items: list[str]
+    items: list[str | None]
     text: bytes
 
 
@@ -49,10 +49,10 @@ class _Match(NamedTuple):
     last: int
     start: int
     end: int
-    items: frozenset[str]
+    items: frozenset[str | None]
 
 
-def _part(rows: list[tuple[str, str]], window: int) -> _Part:
+def _part(rows: list[tuple[str | None, str]], window: int) -> _Part:
     found, sizes, texts, at = [], set(), [], 0
     for first, data, offsets in blocks(pa.array([text for _, text in rows], pa.large_string())):
         starts, stops, bounds, total = cut_words(data, offsets)
@@ -75,7 +75,7 @@ def _part(rows: list[tuple[str, str]], window: int) -> _Part:
 def _shared(benchmark: DataFrame, item_col: str, text_col: str, window: int) -> list[Broadcast]:
     """Send the benchmark to the tasks, in parts of about PART_BYTES."""
     known = (benchmark.select(benchmark[item_col].cast("string").alias("item"), benchmark[text_col].cast("string").alias("text"))
-             .where("item is not null and text is not null"))
+             .where("text is not null"))
     send, shared, rows, size = benchmark.sparkSession.sparkContext.broadcast, [], [], 0
     for row in known.toLocalIterator():
         rows.append((row.item, row.text))
@@ -96,7 +96,7 @@ def _held(shared: list[Broadcast]) -> Iterator[_Part]:
 
 def _automaton(part: _Part, hashes: np.ndarray, number: dict[bytes, int]) -> ahocorasick.Automaton:
     """The windows with these hashes as runs of word numbers, each with its length and the items that hold it."""
-    found: dict[tuple[int, ...], set[str]] = defaultdict(set)
+    found: dict[tuple[int, ...], set[str | None]] = defaultdict(set)
     for low, high in zip(np.searchsorted(part.hashes, hashes), np.searchsorted(part.hashes, hashes, "right"), strict=True):
         for i in range(low, high):
             start = int(part.starts[i])
@@ -152,7 +152,7 @@ def _summary(matches: list[_Match]) -> tuple[int, list[str], list[dict]]:
     for m in sorted(matches, key=lambda m: m[:2]):
         hit += max(0, m.last - max(m.first, reached))
         reached = max(reached, m.last)
-        for item in m.items:
+        for item in m.items - {None}:
             merged = spans[item]
             if merged and m.first <= merged[-1][0]:
                 merged[-1][0], merged[-1][2] = max(merged[-1][0], m.last), max(merged[-1][2], m.end)
@@ -180,8 +180,8 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id"
     An item of fewer words, but not none, is one shorter run.  Words are compared in ASCII lower case,
     whatever stands between them.  Returns per row of `docs`: `id_col`, `n_words`, `n_hit` (words inside
     any match), `items` (ids of the items found, as sorted strings) and `spans` (merged matches per item,
-    as code points of the original text).  Null texts have no words; items without an id or a text match
-    nothing; repeated rows are each scanned.
+    as code points of the original text).  Null texts have no words; items without a text match
+    nothing, and those without an id count as hits but aren't listed; repeated rows are each scanned.
     """
     shared = _shared(benchmark, item_col, item_text_col, window)
 
