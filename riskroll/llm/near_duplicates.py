@@ -57,8 +57,9 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                               + np.arange(BANDS, dtype=np.uint64))
             lists = pa.ListArray.from_arrays(pa.array(np.arange(n + 1) * BANDS, pa.int32()), pa.array(bands.view(np.int64).ravel()))
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0).slice(first, n), pa.array(keys[:, 0]), pa.array(keys[:, 1]), pa.array(np.diff(bounds)), lists],
-                names=["id", "k1", "k2", "n_shingles", "bands"])
+                [batch.column(0).slice(first, n), batch.column(2).slice(first, n), pa.array(keys[:, 0]), pa.array(keys[:, 1]),
+                 pa.array(np.diff(bounds)), lists],
+                names=["id", "spelling", "k1", "k2", "n_shingles", "bands"])
 
 
 def _survivors(sign: np.ndarray, size: np.ndarray, side: np.ndarray | None, threshold: float, least: list[int]):
@@ -129,15 +130,23 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     Returns one row per row of `docs`: `id_col`, `class_id` (the smallest id that the row is linked to,
     directly or through others; its own if none), `text_id` (the smallest id with the same words) and
-    `n_links` (other rows that the row itself reaches the threshold with).  A text of one to four words is one shingle.  Null texts and texts without words link to
-    nothing.  Ids are integers; rows without one get no class; rows that repeat an id count as one node
-    of the graph.  Other columns of `docs` are neither read nor returned.
+    `n_links` (other rows that the row itself reaches the threshold with, repeated rows included).  A text
+    of one to four words is one shingle.  Null texts and texts without words link to nothing.  Ids are
+    integers; rows without one get no class; different texts with the same id count as one node of the
+    graph.  Other columns of `docs` are neither read nor returned.
     """
-    narrow = docs.select(docs[id_col].cast("long").alias("id"), docs[text_col].cast("string").alias("text"))
-    signed = cut_lineage(narrow.mapInArrow(_signatures, "id long, k1 long, k2 long, n_shingles long, bands array<long>"))
+    classes = _classes(docs.select(docs[id_col].cast("long").alias("id"), docs[text_col].cast("string").alias("text")), threshold)
+    return classes.select(F.col("id").alias(id_col), "class_id", "text_id", "n_links")
+
+
+def _classes(narrow: DataFrame, threshold: float) -> DataFrame:
+    """The result of near_duplicates for the columns id and text, with `spelling`, a hash of the whole text."""
+    narrow = narrow.withColumn("spelling", F.xxhash64("text"))
+    signed = cut_lineage(narrow.mapInArrow(_signatures, "id long, spelling long, k1 long, k2 long, n_shingles long, bands array<long>"))
     texts = (signed.where("n_shingles > 0").groupBy("k1", "k2")
-             .agg(F.min("id").alias("text_id"), F.count("*").alias("copies"), F.min("n_shingles").alias("n_shingles")))
-    texts = cut_lineage(texts)
+             .agg(F.min(F.when(F.col("id").isNotNull(), F.struct("id", "spelling"))).alias("first"),
+                  F.count("*").alias("copies"), F.min("n_shingles").alias("n_shingles")))
+    texts = cut_lineage(texts.select("k1", "k2", F.col("first.id").alias("text_id"), F.col("first.spelling").alias("spelling"), "copies", "n_shingles"))
 
     # Texts in a common band hang on the band's smallest id; groups are the connected components of that.
     bands = (signed.where("n_shingles > 0 and id is not null")
@@ -153,8 +162,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     named = (texts.join(classes, texts.text_id == classes.node, "left").join(links, texts.text_id == links.id, "left")
              .select("k1", "k2", "text_id", F.coalesce("component", "text_id").alias("class_id"),
                      (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links")))
-    return (signed.select("id", "k1", "k2").join(named, ["k1", "k2"], "left")
-            .select(F.col("id").alias(id_col), F.coalesce("class_id", "id").alias("class_id"),
+    return (signed.select("id", "spelling", "k1", "k2").join(named, ["k1", "k2"], "left")
+            .select("id", "spelling", F.coalesce("class_id", "id").alias("class_id"),
                     F.coalesce("text_id", "id").alias("text_id"), F.coalesce("n_links", F.lit(0)).alias("n_links")))
 
 
@@ -164,22 +173,39 @@ def _verified(narrow: DataFrame, texts: DataFrame, groups: DataFrame, threshold:
     Small groups share a task; a large one is cut into blocks, and each two blocks meet in a task.
     """
     member = (groups.join(texts, groups.node == texts.text_id)
-              .select(F.col("node").alias("id"), "component", "copies", "n_shingles"))
+              .select(F.col("node").alias("id"), "spelling", "component", "copies", "n_shingles"))
     sizes = member.groupBy("component").agg(F.count("*").alias("n"), F.sum("n_shingles").alias("total"))
     total = sizes.agg(F.sum("total")).first()[0] or 0
     tasks = int(total // BLOCK_SHINGLES) * 2 + 8
     sizes = sizes.select("component", F.greatest(F.ceil(F.col("n") / BLOCK_TEXTS), F.ceil(F.col("total") / BLOCK_SHINGLES)).alias("blocks"))
-    dealt = member.join(sizes, "component").withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")))
+    # One row for each text, though rows that repeat both id and text are found several times.
+    dealt = member.join(sizes, "component").join(narrow, ["id", "spelling"]).dropDuplicates(["id", "spelling"])
+    dealt = dealt.withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")))
     dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
     dealt = dealt.withColumns({"one": F.least("block", "other"), "two": F.greatest("block", "other")})
     task = F.when(F.col("blocks") == 1, F.pmod(F.xxhash64("component"), F.lit(tasks))).otherwise(
         F.xxhash64("component", "one", "two"))
-    rows = dealt.join(narrow, "id").select("id", "component", "copies", "block", "one", "two", "text", task.alias("task"))
+    rows = dealt.select("id", "component", "copies", "block", "one", "two", "text", task.alias("task"))
     least = least_matches(threshold, TOLERANCE, STEP, COMPARED)
     return rows.groupBy("task").applyInArrow(lambda t: _links(t, threshold, least), "id long, links long, root long")
 
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", threshold: float = THRESHOLD) -> DataFrame:
-    """Return one row of each class of near duplicates, the one with the smallest id, and all rows without an id."""
-    rest = near_duplicates(docs, id_col, text_col, threshold).where(F.col(id_col) != F.col("class_id")).select(F.col(id_col).alias("_i")).distinct()
-    return docs.join(rest, docs[id_col] == rest._i, "left_anti")
+    """Return one row of each class of near duplicates, the one with the smallest id, all columns as they are.
+
+    Of rows that repeat both id and text one stays; different texts with the same id both stay if their
+    class keeps that id.  Rows without an id are told apart by their text and stay only if no row with an
+    id is in their class.
+    """
+    text = docs[text_col].cast("string")
+    # Ids made from texts lie above all others, so that rows with an id of their own go first.
+    key = F.coalesce(docs[id_col].cast("long"), F.shiftrightunsigned(F.xxhash64(text), 2) + F.lit(1 << 62))
+    found = cut_lineage(_classes(docs.select(key.alias("id"), text.alias("text")), threshold).select("id", "spelling", "class_id"))
+    gone = found.where("id <> class_id").select(F.col("id").alias("_gone")).distinct()
+    repeated = found.where("id = class_id").groupBy("id", "spelling").agg(F.count("*").alias("n")).where("n > 1").drop("n")
+    if repeated.isEmpty():
+        return docs.join(gone, key == gone["_gone"], "left_anti")
+    kept = (docs.select(key.alias("id"), F.xxhash64(text).alias("spelling"), F.struct(*(docs[c] for c in docs.columns)).alias("row"))
+            .join(gone, F.col("id") == F.col("_gone"), "left_anti"))
+    once = kept.join(repeated, ["id", "spelling"], "left_anti")
+    return once.unionByName(kept.join(repeated, ["id", "spelling"], "left_semi").dropDuplicates(["id", "spelling"])).select("row.*")
