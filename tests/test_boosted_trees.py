@@ -1,5 +1,6 @@
 """Boosted trees, their explanations and border oversampling on small rows made up for the tests."""
 
+import pickle
 from itertools import combinations
 from math import factorial
 
@@ -66,6 +67,26 @@ def test_a_tree_splits_its_best_leaf_first(spark, leaves, depth):
         assert np.allclose(tree.predict(X[part]), -gradient[part].sum() / hessian[part].sum())
 
 
+def _deep_fit(spark, monkeypatch, group, node_rows):
+    """Three deep trees on made-up rows, and the number of Spark jobs that growing them took."""
+    X = np.random.default_rng(9).normal(size=(4000, 3))
+    y = (np.sin(4 * X[:, 0]) + X[:, 1] * X[:, 2] > 0.5).astype(int)
+    df = spark.createDataFrame(pd.DataFrame(X, columns=["a", "b", "c"]).assign(_set=0, _y=y))
+    monkeypatch.setattr(boosting, "NODE_ROWS", node_rows)
+    spark.sparkContext.setJobGroup(group, group)
+    settings = TreeParams(n_estimators=3, num_leaves=40, max_depth=12, subsample=0.9)
+    forest, = boosting.grow_forests(df, ["a", "b", "c"], {0: [np.linspace(-2, 2, 31)] * 3}, [(0, settings)])
+    return forest, len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+
+
+def test_small_nodes_are_finished_in_one_pass_and_give_the_same_trees(spark, monkeypatch):
+    at_once, few = _deep_fit(spark, monkeypatch, "at once", 50_000)
+    by_level, many = _deep_fit(spark, monkeypatch, "by level", 0)
+    mixed, _ = _deep_fit(spark, monkeypatch, "mixed", 700)
+    assert few <= 3 + 2 < many  # one for each tree, besides counting rows
+    assert pickle.dumps(at_once) == pickle.dumps(by_level) == pickle.dumps(mixed)
+
+
 def test_a_fit_does_not_depend_on_partitioning_nor_on_models_beside_it(spark, rows):
     df = spark.createDataFrame(rows)
     settings = TreeParams(n_estimators=4, subsample=0.6, class_weight="balanced", reg_alpha=0.5, reg_lambda=0.5)
