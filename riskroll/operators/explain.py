@@ -1,6 +1,6 @@
 """Exact path-dependent TreeSHAP for boosted trees.
 
-Contributions are computed in ``mapInPandas``, one Arrow batch of applicants at a time: the TreeSHAP
+Contributions are computed in ``mapInPandas``, up to ``ROWS_AT_ONCE`` applicants at a time: the TreeSHAP
 recursion of Lundberg et al. (2020, Algorithm 2) visits the same nodes in the same order for every
 row, only the "which child does x follow" fractions differ, so the whole
 batch moves through the recursion together as numpy vectors.
@@ -18,6 +18,9 @@ from riskroll.operators.boosting import Forest, Tree
 from riskroll.session import ship_package
 
 
+ROWS_AT_ONCE = 1_000  # bounds a task's memory, whatever the size of Arrow batches
+
+
 def _extend(fi, zf, of, pw, ud, pz, po, pi):
     fi[ud], zf[ud], of[:, ud] = pi, pz, po
     pw[:, ud] = 1.0 if ud == 0 else 0.0
@@ -112,11 +115,8 @@ def shap_long(scored_inputs: DataFrame, key: str, input_cols, feature_names, for
 
     def run(batches):
         model = bc.value
-        for pdf in batches:
-            if len(pdf) == 0:
-                continue
-            X = pdf[cols].to_numpy(dtype=float)
-            phi, base = contributions(model, X)
+        for pdf in (batch[low:low + ROWS_AT_ONCE] for batch in batches for low in range(0, len(batch), ROWS_AT_ONCE)):
+            phi, base = contributions(model, pdf[cols].to_numpy(dtype=float))
             n, m = phi.shape
             yield pd.DataFrame({
                 key: np.repeat(pdf[key].to_numpy(), m),
