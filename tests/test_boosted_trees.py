@@ -8,7 +8,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from riskroll.operators import boosting, explain, models, oversampling
+from riskroll.operators import boosting, explain, models, oversampling, selection
 from riskroll.operators.boosting import TreeParams
 from riskroll.operators.models import ScoringModel
 
@@ -147,3 +147,12 @@ def test_oversampled_rows_lie_between_two_minority_rows(spark):
 def test_oversampling_without_a_border_adds_nothing(spark):
     df = spark.createDataFrame([(i, int(i < 20), float(i < 20) * 100 + i / 100) for i in range(200)], "k long, TARGET int, a double")
     assert oversampling.border_oversample(df, "k", "TARGET", ["a"], seed=3).where("synthetic").count() == 0
+
+
+def test_shadows_are_not_sent_through_the_spark_driver(spark):
+    df = spark.createDataFrame([(i, float(i % 7)) for i in range(300)], "k long, a double")
+    out = selection.shadow_columns(df, "k", ["a"] * 4, seed=2)
+    assert sorted(r["_shadow3"] for r in out.collect()) == sorted(float(i % 7) for i in range(300))
+    plan = out._jdf.queryExecution().executedPlan().toString()
+    last_join = next(line for line in plan.splitlines() if "Join" in line)
+    assert "SortMergeJoin" in last_join
