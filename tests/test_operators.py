@@ -232,3 +232,35 @@ def test_columns_with_fifty_thousand_levels(spark):
     assert {(r.k, r.level): (r.group_rows, r.level_rows) for r in some} == {
         (1, "missing"): (50_000, 1), (1, "0"): (50_000, 0), (1, "7"): (50_000, 1), (1, "20000"): (50_000, 1),
         (2, "missing"): (10_000, 0), (2, "0"): (10_000, 1), (2, "7"): (10_000, 1), (2, "20000"): (10_000, 0)}
+
+
+def test_rollup_sorts_few_values_and_spreads_many(spark, monkeypatch):
+    from riskroll.operators import rollup
+
+    monkeypatch.setattr(rollup, "CELLS_OF_KEY", 100)
+    v = np.random.default_rng(5).normal(size=3000).round(2)
+    df = pd.DataFrame({"k": np.where(np.arange(3000) < 1501, -1, np.arange(3000) % 400), "v": v, "w": v * 2})
+    df.loc[df["k"] == 7, "v"] = np.nan
+    rolled = rollup.rollup_stats(spark.createDataFrame(df), "k", ["v", "w"])
+    got = rolled.toPandas().set_index("k").sort_index()
+    want = df.groupby("k").median()
+    assert np.allclose(got[["v_median", "w_median"]].astype(float), want, equal_nan=True) and len(got) == 401
+
+
+def test_small_keys_are_rolled_up_without_a_row_for_each_value(spark):
+    from riskroll.operators.rollup import rollup_stats
+
+    df = spark.range(1000).selectExpr("id % 100 AS k", "CAST(id AS DOUBLE) AS v", "CAST(-id AS DOUBLE) AS w")
+    plan = rollup_stats(df, "k", ["v", "w"])._jdf.queryExecution().optimizedPlan().toString()
+    assert "Generate explode" not in plan
+
+
+def test_counted_values_after_filling(spark):
+    from riskroll.operators import fitting, ranks
+
+    df = spark.createDataFrame([(1.0, 5), (3.0, 5), (float("inf"), None), (None, 7), (-0.0, 7), (0.0, 7)], "a double, b int")
+    counts = ranks.value_counts(df, ["a", "b"])
+    assert {tuple(r) for r in counts.collect()} == {("a", 0.0, 2), ("a", 1.0, 1), ("a", 3.0, 1), ("b", 5.0, 2), ("b", 7.0, 3)}
+    medians = fitting.median_of_counts(counts, ["a", "b"], df.count()).collect()
+    assert {tuple(r) for r in fitting.filled_counts(counts, medians).collect()} == {
+        ("a", 0.0, 2), ("a", 0.5, 2), ("a", 1.0, 1), ("a", 3.0, 1), ("b", 5.0, 2), ("b", 7.0, 4)}
