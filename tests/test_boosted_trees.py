@@ -87,6 +87,16 @@ def test_small_nodes_are_finished_in_one_pass_and_give_the_same_trees(spark, mon
     assert pickle.dumps(at_once) == pickle.dumps(by_level) == pickle.dumps(mixed)
 
 
+def test_trees_over_few_rows_take_no_spark_job_each(spark):
+    rng = np.random.default_rng(8)
+    df = spark.createDataFrame(pd.DataFrame({"_set": np.arange(900) % 2, "_y": rng.integers(0, 2, 900), "a": rng.normal(size=900)}))
+    spark.sparkContext.setJobGroup("few rows", "few rows")
+    plans = [(0, TreeParams(n_estimators=12)), (1, TreeParams(n_estimators=7)), (1, TreeParams(n_estimators=0))]
+    forests = boosting.grow_forests(df, ["a"], {s: [np.linspace(-2, 2, 31)] for s in (0, 1)}, plans)
+    assert [len(f.trees) for f in forests] == [12, 7, 0]
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("few rows")) < 7
+
+
 def test_a_fit_does_not_depend_on_partitioning_nor_on_models_beside_it(spark, rows):
     df = spark.createDataFrame(rows)
     settings = TreeParams(n_estimators=4, subsample=0.6, class_weight="balanced", reg_alpha=0.5, reg_lambda=0.5)
