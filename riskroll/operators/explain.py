@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from riskroll.functions.expressions import quote
 from riskroll.operators.boosting import Forest, Tree
 from riskroll.session import ship_package
 
@@ -137,15 +138,19 @@ def rank_positive(long: DataFrame, key: str, name: str = "rank") -> DataFrame:
 
 
 def payloads(long: DataFrame, key: str) -> DataFrame:
-    """Per key one JSON text: [values in feature order, names, [[name, value], ...] by rank]."""
-    ranked = rank_positive(long, key)
-    pos = ranked.groupBy(key).agg(F.sort_array(F.collect_list(F.struct("rank", "feature", "value"))).alias("_p"))
-    allf = long.groupBy(key).agg(F.sort_array(F.collect_list(F.struct("position", "feature", "value"))).alias("_a"))
-    j = allf.join(pos, key, "left")
+    """Per key one JSON text: [values in feature order, names, [[name, value], ...] by rank].
+
+    All three parts come from one grouping, since contributions cost far more than anything done with them.
+    Rows without a key share a text, which has no ranked pairs.
+    """
+    grouped = long.groupBy(key).agg(F.sort_array(F.collect_list(F.struct("position", "feature", "value"))).alias("_a"))
+    ranked = F.expr(
+        f"array_sort(transform(filter(_a, s -> s.value > 0 AND {quote(key)} IS NOT NULL), "
+        "s -> named_struct('below', -s.value, 'position', s.position, 'feature', s.feature, 'value', s.value)))")
     pair = F.expr(
-        "transform(coalesce(_p, array()), s -> concat('[', substring(to_json(array(s.feature)), 2, "
+        "transform(_p, s -> concat('[', substring(to_json(array(s.feature)), 2, "
         "length(to_json(array(s.feature))) - 2), ',', CAST(s.value AS STRING), ']'))")
     values = F.to_json(F.transform("_a", lambda s: s["value"]))
     names = F.to_json(F.transform("_a", lambda s: s["feature"]))
     text = F.concat(F.lit("["), values, F.lit(","), names, F.lit(",["), F.array_join(pair, ","), F.lit("]]"))
-    return j.select(key, text.alias("payload"))
+    return grouped.withColumn("_p", ranked).select(key, text.alias("payload"))
